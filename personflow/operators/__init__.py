@@ -7,7 +7,9 @@ from personflow.operators.merge import merge_streams
 from personflow.operators.normalize import (
     BAD_NAME,
     MISSING_BIRTHDAY,
+    analytics_person_columns,
     analytics_problem,
+    cms_person_columns,
     cms_problem,
     normalize_analytics,
     normalize_cms,
@@ -23,7 +25,9 @@ __all__ = [
     "MISSING_BIRTHDAY",
     "ON_ERROR_DROP",
     "ON_ERROR_FAIL",
+    "analytics_person_columns",
     "analytics_problem",
+    "cms_person_columns",
     "cms_problem",
     "filter_adults",
     "merge_streams",

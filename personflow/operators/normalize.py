@@ -50,6 +50,29 @@ def with_age(
     return df.withColumn(age_col, completed_years(F.col(birth_col), as_date_column(as_of)))
 
 
+def cms_person_columns(as_of: Column | dt.date | str | None = None) -> list[Column]:
+    """Person columns of a CMS record: id and names as they are, the age in
+    completed years from the birthday to ``as_of``."""
+    return [
+        F.col("id").alias("id"),
+        F.col("firstName").alias("firstName"),
+        F.col("lastName").alias("lastName"),
+        completed_years(F.col("birthDay"), as_date_column(as_of)).alias("age"),
+    ]
+
+
+def analytics_person_columns() -> list[Column]:
+    """Person columns of an analytics record: the id as decimal text, the
+    name split in two, the age as it is."""
+    full = F.col("fullName")
+    return [
+        id_text(F.col("id")).alias("id"),
+        first_name(full).alias("firstName"),
+        last_name(full).alias("lastName"),
+        F.col("age").cast("int").alias("age"),
+    ]
+
+
 def normalize_cms(
     cms: DataFrame,
     *,
@@ -60,13 +83,7 @@ def normalize_cms(
     padding included), the birthday replaced by the age in completed years.
     A null birthday is invalid: ``on_error="fail"`` stops the job,
     ``"drop"`` leaves the row out."""
-    columns = [
-        F.col("id").alias("id"),
-        F.col("firstName").alias("firstName"),
-        F.col("lastName").alias("lastName"),
-        completed_years(F.col("birthDay"), as_date_column(as_of)).alias("age"),
-    ]
-    return select_valid(cms, columns, cms_problem(), on_error=on_error, what="CMS record")
+    return select_valid(cms, cms_person_columns(as_of), cms_problem(), on_error=on_error, what="CMS record")
 
 
 def normalize_analytics(
@@ -81,17 +98,10 @@ def normalize_analytics(
     A null or only-space name is invalid; with ``strict_names`` so is any
     name with fewer than two space-separated parts.
     """
-    full = F.col("fullName")
-    columns = [
-        id_text(F.col("id")).alias("id"),
-        first_name(full).alias("firstName"),
-        last_name(full).alias("lastName"),
-        F.col("age").cast("int").alias("age"),
-    ]
     return select_valid(
         analytics,
-        columns,
-        analytics_problem(full, strict_names=strict_names),
+        analytics_person_columns(),
+        analytics_problem(strict_names=strict_names),
         on_error=on_error,
         what="analytics record",
     )
