@@ -21,24 +21,30 @@ from personflow.operators.quarantine import quarantine_messages
 from personflow.plans.messages import import_topics_batch
 from personflow.sources import read_table
 from personflow.sources.tables import table_path
-from personflow.sources.topics import FileTopic, read_messages
+from personflow.sources.topics import FileTopic, read_messages, spread_messages
 from personflow.sources.workspace import new_run_folder
 
 CMS_MESSAGES = "cms_messages"
 ANALYTICS_MESSAGES = "analytics_messages"
 
 
+def _messages(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    # A topic table may be a single file with few row groups; spread it over
+    # the cluster's cores before parsing.
+    return spread_messages(read_table(spark, tables_dir, name), spark.sparkContext.defaultParallelism)
+
+
 def decoded_cms_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid cms_person messages as typed CMS records, keyed by partition
     and offset."""
-    decoded = decode_cms(read_table(spark, tables_dir, CMS_MESSAGES), on_error=ON_ERROR_DROP)
+    decoded = decode_cms(_messages(spark, tables_dir, CMS_MESSAGES), on_error=ON_ERROR_DROP)
     return decoded.select("topic_partition", "topic_offset", "id", "firstName", "lastName", "birthDay")
 
 
 def decoded_analytics_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid analytics_person messages as typed analytics records, keyed by
     partition and offset."""
-    decoded = decode_analytics(read_table(spark, tables_dir, ANALYTICS_MESSAGES), on_error=ON_ERROR_DROP)
+    decoded = decode_analytics(_messages(spark, tables_dir, ANALYTICS_MESSAGES), on_error=ON_ERROR_DROP)
     return decoded.select("topic_partition", "topic_offset", "id", "fullName", "age")
 
 
@@ -46,7 +52,7 @@ def invalid_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every message of both topics the importer cannot take, with the
     reason. The full side output also carries the time and the bytes."""
     rejected = quarantine_messages(
-        read_table(spark, tables_dir, CMS_MESSAGES), read_table(spark, tables_dir, ANALYTICS_MESSAGES)
+        _messages(spark, tables_dir, CMS_MESSAGES), _messages(spark, tables_dir, ANALYTICS_MESSAGES)
     )
     return rejected.select("topic", "topic_partition", "topic_offset", "reason")
 
@@ -83,6 +89,7 @@ def imported_topic_persons(
         out,
         as_of=as_of,
         min_age=min_age,
+        min_partitions=spark.sparkContext.defaultParallelism,
     )
     messages = read_messages(spark, person_topic, streaming=False)
     return decode_messages(messages, PERSON_CODEC).select("id", "firstName", "lastName", "age")

@@ -79,6 +79,7 @@ def read_messages(
     started_at: dt.datetime | None = None,
     max_files_per_trigger: int | None = None,
     max_offsets_per_trigger: int | None = None,
+    min_partitions: int | None = None,
 ) -> DataFrame:
     """Messages of a topic with partition, offset, producer time and value.
 
@@ -96,6 +97,8 @@ def read_messages(
         reader = reader.option("startingOffsets", starting)
         if streaming and max_offsets_per_trigger:
             reader = reader.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
+        if min_partitions:
+            reader = reader.option("minPartitions", str(min_partitions))
         if not streaming:
             reader = reader.option("endingOffsets", "latest")
         return reader.load().select(
@@ -172,3 +175,24 @@ def write_topic(
     if query_name:
         writer = writer.queryName(query_name)
     return writer.start()
+
+
+def spread_messages(messages: DataFrame, min_partitions: int | None) -> DataFrame:
+    """Spread messages over at least ``min_partitions`` tasks before the
+    CPU-heavy JSON parse, when the source yields fewer (one large file, few
+    row groups, few Kafka partitions).
+
+    A batch input that is already split widely is returned unchanged, so a
+    large table pays no shuffle. Rows are hash-partitioned on (partition,
+    offset), which identify a message, so copies of one hot value do not
+    land in one task; without those columns they are dealt round-robin.
+    Streaming inputs are spread on every micro-batch.
+    """
+    if not min_partitions:
+        return messages
+    if not messages.isStreaming and messages.rdd.getNumPartitions() >= min_partitions:
+        return messages
+    keys = [c for c in ("topic_partition", "topic_offset") if c in messages.columns]
+    if keys:
+        return messages.repartition(min_partitions, *keys)
+    return messages.repartition(min_partitions)
