@@ -198,3 +198,8 @@ def test_read_and_write_topic_jobs_keep_every_message(spark, tables_small):
     written = Counter(None if r.value is None else bytes(r.value) for r in streams.republished_analytics_topic(spark, tables_small).collect())
     want = Counter(None if v is None else bytes(v) for v in pq.read_table(f"{tables_small}/analytics_messages.parquet").column("value").to_pylist())
     assert written == want
+
+
+def test_streaming_quarantine_equals_batch_quarantine(spark, tables_odd):
+    got = spark_rows(streams.streamed_quarantine(spark, tables_odd))
+    assert_same_rows(got, spark_rows(messages.invalid_messages(spark, tables_odd)), "streaming quarantine")
