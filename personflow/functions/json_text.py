@@ -8,10 +8,12 @@ string field was sent as a string or as an object. So the checks combine:
 * a regular expression for a flat JSON object, which is a regular language
   because valid values never nest; with the record's key names spelled out
   it accepts the common case in one pass and rejects trailing text;
-* one ``from_json`` parse into VARIANT fields, which keeps each value's JSON
-  type, resolves escapes and lets the last of repeated keys win;
-* ``json_object_keys`` only for messages the fast pattern rejects, to tell
-  unknown keys from other faults.
+* for messages the pattern accepts, ``json_tuple`` takes every field's text
+  in one pass (escapes resolved, the last of repeated keys wins); their
+  JSON types do not matter any more, since all values are scalars;
+* for the few messages the pattern rejects, one ``from_json`` parse into
+  VARIANT fields, which keeps each value's JSON type, and
+  ``json_object_keys`` to tell unknown keys from other faults.
 """
 
 from __future__ import annotations
@@ -28,12 +30,14 @@ _WS = r"[ \t\n\r]*+"
 _STRING = r'"[^"\\\x00-\x1f]*+(?:\\(?:["\\/bfnrt]|u[0-9a-fA-F]{4})[^"\\\x00-\x1f]*+)*+"'
 _NUMBER = r"-?+(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?+[0-9]++)?+"
 _SCALAR = rf"(?:{_STRING}|{_NUMBER}|true|false|null)"
+_COMPACT_SCALAR = rf'(?:"[^"\\\x00-\x1f]*+"|{_NUMBER}|true|false|null)'
 
 NULL_LITERAL_PATTERN = rf"\A{_WS}null{_WS}\z"
 DATE_TEXT_PATTERN = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 # A string field holding a decimal number: optional sign, digits, optional
 # fraction and exponent.
 DECIMAL_TEXT_PATTERN = r"\A[+-]?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?\z"
+INTEGER_TEXT_PATTERN = r"\A-?[0-9]{1,18}\z"
 
 # Enough integer digits for any BIGINT, and 18 fraction digits to truncate.
 WIDE_DECIMAL = "decimal(38,18)"
@@ -63,6 +67,16 @@ def flat_object_pattern(keys: Sequence[str] | None = None) -> str:
     return rf"\A{_WS}\{{{_WS}(?:{member}(?:,{_WS}{member})*+)?+\}}{_WS}\z"
 
 
+def compact_object_pattern(keys: Sequence[str]) -> str:
+    """Pattern for the common compact form: one object with only ``keys``,
+    scalar values, no white space and no escapes in strings. About twice as
+    fast to match as :func:`flat_object_pattern`; anything it rejects is
+    still judged in full by the slower path."""
+    key = '"(?:' + "|".join(re.escape(k) for k in keys) + ')"'
+    member = rf"{key}:{_COMPACT_SCALAR}"
+    return rf"\A\{{(?:{member}(?:,{member})*+)?+\}}\z"
+
+
 def variant_struct_ddl(fields: Sequence[str]) -> str:
     """DDL for parsing a message into one VARIANT per known field plus the
     corrupt-record column."""
@@ -83,6 +97,25 @@ def is_scalar_type(t: Column) -> Column:
     return ~(t.startswith("OBJECT") | t.startswith("ARRAY"))
 
 
+def integer_from_text(text: Column, target: str) -> Column:
+    """An integer field from its text (a scalar already known to be one):
+    null or "" give 0, a decimal number its value truncated toward zero;
+    null when the text is anything else or does not fit ``target``."""
+    zero = F.lit(0).cast(target)
+    # Plain integers, the common case, take the cheap integer cast; other
+    # decimal numbers go through an exact wide decimal and truncate.
+    return (
+        F.when(text.isNull() | (text == F.lit("")), zero)
+        .when(text.rlike(INTEGER_TEXT_PATTERN), text.try_cast(target))
+        .when(text.rlike(DECIMAL_TEXT_PATTERN), text.try_cast(WIDE_DECIMAL).try_cast(target))
+    )
+
+
+def date_from_text(text: Column) -> Column:
+    """A date field from its text: a ``yyyy-MM-dd`` real calendar date."""
+    return F.when(text.rlike(DATE_TEXT_PATTERN), F.try_to_date(text, "yyyy-MM-dd"))
+
+
 def integer_value(v: Column, t: Column, target: str) -> Column:
     """An integer field: absent, null or "" give 0; a JSON number or a string
     holding a decimal number gives its value truncated toward zero. Null when

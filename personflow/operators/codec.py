@@ -61,16 +61,23 @@ PERSON_CODEC = RecordCodec("person message", TOPIC_PERSON, PERSON)
 
 
 def _field_value_and_fault(codec: RecordCodec, field: str) -> tuple[Column, Column]:
+    """A field's typed value and whether it is a bad value, from the flat
+    text on the fast path and from the typed VARIANT otherwise."""
+    fast = F.col("_fast")
+    raw = F.col(f"_raw_{field}")
     v = F.col("_parsed")[field]
     t = F.col(f"_type_{field}")
     kind = codec.kind(field)
     if kind in ("bigint", "int"):
-        value = J.integer_value(v, t, kind)
+        value = F.when(fast, J.integer_from_text(raw, kind)).otherwise(J.integer_value(v, t, kind))
         return value, value.isNull()
     if kind == "string":
-        return J.text_value(v, t), J.text_is_bad(v, t)
-    value = J.date_value(v, t)
-    return value, J.date_is_bad(v, t, value)
+        return F.when(fast, raw).otherwise(J.text_value(v, t)), ~fast & J.text_is_bad(v, t)
+    fast_date = J.date_from_text(raw)
+    slow_date = J.date_value(v, t)
+    value = F.when(fast, fast_date).otherwise(slow_date)
+    fault = F.when(fast, raw.isNotNull() & fast_date.isNull()).otherwise(J.date_is_bad(v, t, slow_date))
+    return value, fault
 
 
 def _location(df: DataFrame) -> Column:
@@ -91,29 +98,50 @@ def parse_messages(messages: DataFrame, codec: RecordCodec, *, fail_on_invalid:
     """
     meta = [c for c in messages.columns if c != "value"]
     text = F.col("value").cast("string")
-    parsed = messages.select(
+    raw_names = [f"_raw_{f}" for f in codec.fields]
+    scanned = messages.select(
         *meta,
         "value",
         text.alias("_text"),
-        text.rlike(J.flat_object_pattern(codec.fields)).alias("_fast"),
-        F.from_json(text, J.variant_struct_ddl(codec.fields), J.JSON_PARSE_OPTIONS).alias("_parsed"),
+        text.rlike(J.compact_object_pattern(codec.fields)).alias("_fast"),
+    )
+    # One pass over every message for the field texts; the typed parse only
+    # for messages that are not a flat object of known keys.
+    extracted = scanned.select("*", F.json_tuple(F.col("_text"), *codec.fields).alias(*raw_names))
+    parsed = extracted.select(
+        "*",
+        F.when(
+            ~F.col("_fast"),
+            F.from_json(F.col("_text"), J.variant_struct_ddl(codec.fields), J.JSON_PARSE_OPTIONS),
+        ).alias("_parsed"),
     )
     typed = parsed.select(
-        "*", *[J.variant_type(F.col("_parsed")[f]).alias(f"_type_{f}") for f in codec.fields]
+        "*", *[F.when(~F.col("_fast"), J.variant_type(F.col("_parsed")[f])).alias(f"_type_{f}") for f in codec.fields]
     )
 
+    # Each field's value and fault once, in their own projection, so the
+    # problem and the record below reuse them instead of recomputing.
+    converted = typed.select(
+        *meta,
+        "value",
+        "_text",
+        "_fast",
+        "_parsed",
+        *[c.alias(f"_{n}_{f}") for f in codec.fields for n, c in zip(("val", "bad"), _field_value_and_fault(codec, f))],
+    )
     text = F.col("_text")
     fast = F.col("_fast")
     known = F.array(*[F.lit(f) for f in codec.fields])
     keys_known = fast | (F.size(F.array_except(F.json_object_keys(text), known)) == F.lit(0))
     flat = fast | text.rlike(J.flat_object_pattern())
-    values, faults = zip(*[_field_value_and_fault(codec, f) for f in codec.fields])
-    any_fault = faults[0]
-    for fault in faults[1:]:
-        any_fault = any_fault | fault
+    values = [F.col(f"_val_{f}") for f in codec.fields]
+    any_fault = F.col(f"_bad_{codec.fields[0]}")
+    for f in codec.fields[1:]:
+        any_fault = any_fault | F.col(f"_bad_{f}")
     raw = F.col("value")
     problem = (
         F.when(raw.isNull() | (F.length(raw) == F.lit(0)) | ~F.is_valid_utf8(text), F.lit(MALFORMED))
+        .when(fast, F.when(any_fault, F.lit(BAD_VALUE)))
         .when(text.rlike(J.NULL_LITERAL_PATTERN), F.lit(SKIP))
         .when(F.col("_parsed").isNull() | F.col("_parsed._corrupt_record").isNotNull(), F.lit(MALFORMED))
         .when(~keys_known, F.lit(UNKNOWN_KEY))
@@ -122,7 +150,7 @@ def parse_messages(messages: DataFrame, codec: RecordCodec, *, fail_on_invalid:
         # pattern, text follows the object.
         .when(~flat, F.lit(MALFORMED))
     )
-    checked = typed.select(*meta, "value", problem.alias("problem"), *[v.alias(f) for v, f in zip(values, codec.fields)])
+    checked = converted.select(*meta, "value", problem.alias("problem"), *[v.alias(f) for v, f in zip(values, codec.fields)])
     record = F.struct(F.col("problem"), *[F.col(f) for f in codec.fields])
     if fail_on_invalid:
         record = F.when(F.col("problem").isNull() | (F.col("problem") == F.lit(SKIP)), record).otherwise(
