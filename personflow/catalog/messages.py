@@ -16,12 +16,12 @@ from pyspark.sql import functions as F
 from personflow.catalog.common import SAMPLE_AS_OF
 from personflow.functions import utc_date
 from personflow.operators import ON_ERROR_DROP
-from personflow.operators.codec import PERSON_CODEC, decode_cms, decode_analytics, decode_messages, encode_cms, encode_records
+from personflow.operators.codec import decode_analytics, decode_cms, encode_cms, encode_records
 from personflow.operators.quarantine import quarantine_messages
-from personflow.plans.messages import import_topics_batch
+from personflow.plans.messages import import_topics_batch, read_persons
 from personflow.sources import read_table
 from personflow.sources.tables import table_path
-from personflow.sources.topics import FileTopic, read_messages, spread_messages
+from personflow.sources.topics import FileTopic, spread_messages
 from personflow.sources.workspace import new_run_folder
 
 CMS_MESSAGES = "cms_messages"
@@ -91,8 +91,7 @@ def imported_topic_persons(
         min_age=min_age,
         min_partitions=spark.sparkContext.defaultParallelism,
     )
-    messages = read_messages(spark, person_topic, streaming=False)
-    return decode_messages(messages, PERSON_CODEC).select("id", "firstName", "lastName", "age")
+    return read_persons(spark, person_topic)
 
 
 CMS_PRODUCED_DATES_SQL = """

@@ -16,13 +16,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from personflow.catalog.common import SAMPLE_AS_OF, SAMPLE_SEED
-from personflow.operators.codec import PERSON_CODEC, decode_messages
 from personflow.plans.feeds import generate_feeds_batch, read_feeds
+from personflow.plans.messages import read_persons
 from personflow.schemas import TOPIC_ANALYTICS_PERSON, TOPIC_CMS_PERSON
 from personflow.sources import read_table
 from personflow.sources.rate import Rate, index_range, index_stream
 from personflow.sources.synthetic import NameDictionary, generate_analytics_persons, generate_cms_persons
-from personflow.sources.topics import FileTopic, read_messages, read_topic
+from personflow.sources.topics import FileTopic, read_topic
 from personflow.sources.workspace import new_run_folder
 from personflow.streaming.datagen import run_until_produced, start_analytics_flow, start_cms_flow, start_datagen
 from personflow.streaming.importer import start_importer
@@ -168,5 +168,4 @@ def generated_then_imported(
         quarantine_path=f"{run}/quarantine", as_of=as_of, min_age=min_age, trigger=AVAILABLE_NOW,
     )
     await_all(queries, timeout=FLOW_TIMEOUT_S)
-    persons = read_messages(spark, person_topic, streaming=False)
-    return decode_messages(persons, PERSON_CODEC).select("id", "firstName", "lastName", "age")
+    return read_persons(spark, person_topic)
