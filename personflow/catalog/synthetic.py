@@ -17,12 +17,12 @@ from pyspark.sql import functions as F
 
 from personflow.catalog.common import SAMPLE_AS_OF, SAMPLE_SEED
 from personflow.plans.feeds import generate_feeds_batch, read_feeds
-from personflow.plans.messages import read_persons
+from personflow.plans.messages import OUTPUT_PERSON, OUTPUT_QUARANTINE, read_persons
 from personflow.schemas import TOPIC_ANALYTICS_PERSON, TOPIC_CMS_PERSON
 from personflow.sources import read_table
 from personflow.sources.rate import Rate, index_range, index_stream
 from personflow.sources.synthetic import NameDictionary, generate_analytics_persons, generate_cms_persons
-from personflow.sources.topics import FileTopic, read_topic
+from personflow.sources.topics import FileTopic, read_topic, routed_file_topics
 from personflow.sources.workspace import new_run_folder
 from personflow.streaming.datagen import run_until_produced, start_analytics_flow, start_cms_flow, start_datagen
 from personflow.streaming.importer import start_importer
@@ -162,10 +162,10 @@ def generated_then_imported(
     generate_feeds_batch(
         spark, _words(spark, tables_dir), cms_topic, analytics_topic, n_cms=n, n_analytics=n, seed=seed, as_of=as_of
     )
-    person_topic = FileTopic(f"{run}/person")
-    queries = start_importer(
-        spark, cms_topic, analytics_topic, person_topic, checkpoint=f"{run}/checkpoint",
-        quarantine_path=f"{run}/quarantine", as_of=as_of, min_age=min_age, trigger=AVAILABLE_NOW,
+    person_topic, quarantine_topic = routed_file_topics(f"{run}/out", OUTPUT_PERSON, OUTPUT_QUARANTINE)
+    query = start_importer(
+        spark, cms_topic, analytics_topic, person_topic, quarantine_topic=quarantine_topic,
+        checkpoint=f"{run}/checkpoint", as_of=as_of, min_age=min_age, trigger=AVAILABLE_NOW,
     )
-    await_all(queries, timeout=FLOW_TIMEOUT_S)
+    await_all([query], timeout=FLOW_TIMEOUT_S)
     return read_persons(spark, person_topic)

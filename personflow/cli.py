@@ -4,8 +4,10 @@ A topic argument is either a file topic (a folder or Parquet file path) or
 ``kafka:<topic name>``; Kafka topics take their connection from the
 environment (see :mod:`personflow.sources.kafka`).
 
-    python -m personflow importer --cms cms_person_dir --analytics analytics_person_dir \\
-        --person person_dir --quarantine quarantine_dir --checkpoint ckpt_dir [--as-of 2026-07-01]
+    python -m personflow importer --cms kafka:cms_person --analytics kafka:analytics_person \\
+        --person kafka:person --quarantine kafka:person_quarantine --checkpoint ckpt_dir
+    python -m personflow importer --cms cms_dir --analytics analytics_dir --out routed_dir \\
+        --checkpoint ckpt_dir [--as-of 2026-07-01]
     python -m personflow datagen --cms kafka:cms_person --analytics kafka:analytics_person \\
         --words name_words.parquet --checkpoint ckpt_dir [--rows-per-second 1] [--seed 42]
     python -m personflow import-batch --cms cms_dir --analytics analytics_dir --out out_dir
@@ -44,8 +46,9 @@ def build_parser() -> argparse.ArgumentParser:
     imp = sub.add_parser("importer", help="continuous import of both topics into the person topic")
     imp.add_argument("--cms", default=KAFKA_PREFIX + TOPIC_CMS_PERSON)
     imp.add_argument("--analytics", default=KAFKA_PREFIX + TOPIC_ANALYTICS_PERSON)
-    imp.add_argument("--person", default=KAFKA_PREFIX + TOPIC_PERSON)
-    imp.add_argument("--quarantine", help="folder for messages that cannot be imported")
+    imp.add_argument("--person", default=KAFKA_PREFIX + TOPIC_PERSON, help="person Kafka topic")
+    imp.add_argument("--quarantine", default=KAFKA_PREFIX + TOPIC_PERSON + "_quarantine", help="dead-letter Kafka topic")
+    imp.add_argument("--out", help="routed folder with 'person' and 'quarantine' parts, instead of Kafka outputs")
     imp.add_argument("--checkpoint", required=True)
     imp.add_argument("--as-of", help="date standing for today (default: the current date per micro-batch)")
     imp.add_argument("--min-age", type=int, default=18)
@@ -87,15 +90,23 @@ def run(args: argparse.Namespace, spark: SparkSession) -> None:
     from personflow.streaming.runner import AVAILABLE_NOW, await_all
 
     if args.command == "importer":
+        from personflow.plans.messages import OUTPUT_PERSON, OUTPUT_QUARANTINE
+        from personflow.sources.topics import routed_file_topics
         from personflow.streaming.importer import start_importer
 
-        queries = start_importer(
+        if args.out:
+            person, quarantine = routed_file_topics(args.out, OUTPUT_PERSON, OUTPUT_QUARANTINE)
+            if args.fail_fast:
+                person, quarantine = FileTopic(args.out), None
+        else:
+            person, quarantine = parse_topic(args.person), parse_topic(args.quarantine)
+        query = start_importer(
             spark,
             parse_topic(args.cms),
             parse_topic(args.analytics),
-            parse_topic(args.person),
+            person,
             checkpoint=args.checkpoint,
-            quarantine_path=args.quarantine,
+            quarantine_topic=quarantine,
             as_of=_date(args.as_of),
             min_age=args.min_age,
             strict_names=args.strict_names,
@@ -104,7 +115,7 @@ def run(args: argparse.Namespace, spark: SparkSession) -> None:
             trigger=AVAILABLE_NOW if args.available_now else None,
             min_partitions=spark.sparkContext.defaultParallelism,
         )
-        await_all(queries)
+        await_all([query])
     elif args.command == "datagen":
         from personflow.streaming.datagen import run_until_produced, start_datagen
 

@@ -9,7 +9,9 @@ time when the transport knows them (see :data:`personflow.schemas.MESSAGE`).
   with the message columns. Appends go through Spark's file sink, whose
   commit log makes each message appear exactly once across restarts, and
   readers of the folder see committed files only. One streaming query
-  appends to a given file topic.
+  appends to a given file topic. A file topic may also be one ``part`` of
+  a routed folder, where a single query writes several outputs partitioned
+  by an ``output`` column (see :func:`routed_file_topics`).
 """
 
 from __future__ import annotations
@@ -21,6 +23,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from personflow.schemas import MESSAGE
@@ -30,11 +33,21 @@ EARLIEST = "earliest"
 LATEST = "latest"
 
 
+OUTPUT_COLUMN = "output"
+
+
 @dataclass(frozen=True)
 class FileTopic:
-    """A topic stored as Parquet message files under ``path``."""
+    """A topic stored as Parquet message files under ``path``; with
+    ``part``, the rows of that output in a routed folder."""
 
     path: str
+    part: str | None = None
+
+
+def routed_file_topics(path: str, *parts: str) -> tuple[FileTopic, ...]:
+    """The outputs of a routed folder written by one query."""
+    return tuple(FileTopic(path, part) for part in parts)
 
 
 @dataclass(frozen=True)
@@ -107,18 +120,40 @@ def read_messages(
             F.col("timestamp").alias("produced_at"),
             F.col("value"),
         )
+    return read_file_rows(
+        spark, topic, MESSAGE, streaming=streaming, starting=starting, started_at=started_at,
+        max_files_per_trigger=max_files_per_trigger,
+    ).select(*MESSAGE.fieldNames())
+
+
+def read_file_rows(
+    spark: SparkSession,
+    topic: FileTopic,
+    schema: T.StructType,
+    *,
+    streaming: bool,
+    starting: str = EARLIEST,
+    started_at: dt.datetime | None = None,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """Rows of a file topic with the given schema; for a part of a routed
+    folder only that part's rows (the partition filter prunes the others)."""
+    if topic.part is not None:
+        schema = T.StructType(list(schema.fields) + [T.StructField(OUTPUT_COLUMN, T.StringType())])
     if streaming:
-        reader = spark.readStream.schema(MESSAGE)
+        reader = spark.readStream.schema(schema)
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
         df = reader.parquet(_file_source_path(spark, topic.path))
     else:
-        df = spark.read.schema(MESSAGE).parquet(topic.path)
+        df = spark.read.schema(schema).parquet(topic.path)
+    if topic.part is not None:
+        df = df.where(F.col(OUTPUT_COLUMN) == F.lit(topic.part))
     if starting == LATEST:
         if started_at is None:
             raise ValueError("reading a file topic from 'latest' needs started_at")
         df = df.where(F.col("_metadata.file_modification_time") > F.lit(started_at))
-    return df.select(*MESSAGE.fieldNames())
+    return df
 
 
 def read_topic(spark: SparkSession, topic: Topic, **kw) -> DataFrame:
@@ -161,6 +196,8 @@ def write_topic(
             out.write.format("kafka").options(**topic.connection()).option("topic", topic.name).save()
             return None
     else:
+        if topic.part is not None:
+            raise ValueError("a part of a routed folder is written only by the query that routes it")
         out = as_messages(values)
         if values.isStreaming:
             writer = out.writeStream.format("parquet").option("path", topic.path)

@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from personflow.catalog import SAMPLE_AS_OF, messages, streams
 from personflow.operators.codec import PERSON_CODEC, decode_messages
-from personflow.plans.messages import import_topics_batch
+from personflow.plans.messages import OUTPUT_PERSON, OUTPUT_QUARANTINE, import_topics_batch, read_rejects
 from personflow.schemas import ANALYTICS_PERSON, CMS_PERSON
-from personflow.sources.topics import FileTopic, read_messages, read_topic, write_topic
+from personflow.sources.topics import FileTopic, read_messages, read_topic, routed_file_topics, write_topic
 from personflow.streaming.importer import start_importer
 from personflow.streaming.runner import AVAILABLE_NOW, await_all
 from tests import json_reference as ref
@@ -67,13 +67,16 @@ def test_fail_fast_importer_equals_importer_on_clean_input(spark, scratch):
         spark.createDataFrame([(0, i, dt.datetime(2026, 3, 1), v) for i, v in enumerate(values)], "topic_partition int, topic_offset bigint, produced_at timestamp, value binary").write.parquet(f"{scratch}/{name}/t")
     results = []
     for fail_fast in (True, False):
-        out = FileTopic(f"{scratch}/out-{fail_fast}")
-        qs = start_importer(
+        if fail_fast:
+            out, rejects = FileTopic(f"{scratch}/out-{fail_fast}"), None
+        else:
+            out, rejects = routed_file_topics(f"{scratch}/out-{fail_fast}", OUTPUT_PERSON, OUTPUT_QUARANTINE)
+        q = start_importer(
             spark, FileTopic(f"{scratch}/cms/t"), FileTopic(f"{scratch}/analytics/t"), out,
-            checkpoint=f"{scratch}/cp-{fail_fast}", quarantine_path=f"{scratch}/q-{fail_fast}",
+            quarantine_topic=rejects, checkpoint=f"{scratch}/cp-{fail_fast}",
             as_of=SAMPLE_AS_OF, fail_fast=fail_fast, trigger=AVAILABLE_NOW,
         )
-        await_all(qs, timeout=300)
+        await_all([q], timeout=300)
         results.append(spark_rows(decode_messages(read_messages(spark, out, streaming=False), PERSON_CODEC).select("id", "firstName", "lastName", "age")))
     assert results[0] == results[1] == Counter({("a", "A", "B", 36): 1, ("5", "C", "D", 40): 1})
 
@@ -86,7 +89,7 @@ def test_batch_import_writes_quarantine_with_bytes(spark, tables_odd, scratch):
         f"{scratch}/run",
         as_of=SAMPLE_AS_OF,
     )
-    q = spark.read.parquet(quarantine)
+    q = read_rejects(spark, quarantine)
     expected = spark_rows(messages.invalid_messages(spark, tables_odd))
     assert_same_rows(spark_rows(q.select("topic", "topic_partition", "topic_offset", "reason")), expected, "quarantine")
     null_value_reasons = {r.reason for r in q.where(F.col("value").isNull()).select("reason").distinct().collect()}
@@ -203,3 +206,53 @@ def test_read_and_write_topic_jobs_keep_every_message(spark, tables_small):
 def test_streaming_quarantine_equals_batch_quarantine(spark, tables_odd):
     got = spark_rows(streams.streamed_quarantine(spark, tables_odd))
     assert_same_rows(got, spark_rows(messages.invalid_messages(spark, tables_odd)), "streaming quarantine")
+
+
+def test_routed_importer_restart_writes_each_row_once(spark, scratch):
+    # Made-up messages: one valid adult, one unknown key, then a second file.
+    cms_dir, an_dir = f"{scratch}/cms", f"{scratch}/an"
+    _write_messages(spark, cms_dir, [b'{"id":"c","firstName":"A","lastName":"B","birthDay":"1980-05-05"}'], 0)
+    _write_messages(spark, an_dir, [b'{"id":1,"fullName":"X Y","age":40}', b'{"id":2,"fullName":"X Y","age":40,"zz":1}'], 0)
+    person, rejects = routed_file_topics(f"{scratch}/out", OUTPUT_PERSON, OUTPUT_QUARANTINE)
+
+    def run():
+        q = start_importer(
+            spark, FileTopic(cms_dir), FileTopic(an_dir), person, quarantine_topic=rejects,
+            checkpoint=f"{scratch}/cp", as_of=SAMPLE_AS_OF, trigger=AVAILABLE_NOW,
+        )
+        await_all([q], timeout=300)
+
+    run()
+    _write_messages(spark, an_dir, [b'{"id":3,"fullName":"P Q","age":50}', b"[1]"], 10)
+    run()
+    run()
+    from personflow.plans.messages import read_persons
+
+    assert spark_rows(read_persons(spark, person)) == Counter(
+        {("c", "A", "B", 46): 1, ("1", "X", "Y", 40): 1, ("3", "P", "Q", 50): 1}
+    )
+    got = spark_rows(read_rejects(spark, rejects).select("topic", "topic_offset", "reason"))
+    assert got == Counter({("analytics_person", 1, "unknown_key"): 1, ("analytics_person", 11, "malformed"): 1})
+
+
+def test_kafka_routing_records(spark):
+    from personflow.plans.messages import route_messages
+    from personflow.sources.topics import KafkaTopic
+    from personflow.streaming.importer import _kafka_records
+
+    cms = _messages_df(spark, [b'{"id":"c","firstName":"A","lastName":"B","birthDay":"1980-05-05"}'])
+    analytics = _messages_df(spark, [b'{"id":1,"fullName":null,"age":40}'])
+    routed = route_messages(cms, analytics, as_of=SAMPLE_AS_OF)
+    rows = {r.topic: r for r in _kafka_records(routed, KafkaTopic("person"), KafkaTopic("person_dead")).collect()}
+    assert bytes(rows["person"].value) == b'{"id":"c","firstName":"A","lastName":"B","age":46}'
+    assert rows["person"].headers is None
+    dead = rows["person_dead"]
+    assert bytes(dead.value) == b'{"id":1,"fullName":null,"age":40}'
+    assert {h.key: bytes(h.value) for h in dead.headers} == {
+        "reason": b"bad_name", "source_topic": b"analytics_person", "source_partition": b"0", "source_offset": b"0",
+    }
+
+
+def _messages_df(spark, values):
+    rows = [(0, i, dt.datetime(2026, 3, 1), v) for i, v in enumerate(values)]
+    return spark.createDataFrame(rows, "topic_partition int, topic_offset bigint, produced_at timestamp, value binary")

@@ -10,7 +10,8 @@ import pytest
 
 from personflow.cli import build_parser, parse_topic, run
 from personflow.sources.kafka import kafka_options
-from personflow.sources.topics import FileTopic, KafkaTopic, read_topic
+from personflow.plans.messages import read_rejects
+from personflow.sources.topics import FileTopic, KafkaTopic, read_topic, routed_file_topics
 
 
 def test_kafka_options_from_environment():
@@ -65,12 +66,13 @@ def test_cli_batch_import_and_generate(spark, scratch, tables_small):
 def test_cli_importer_available_now(spark, scratch, tables_small):
     args = build_parser().parse_args(
         ["importer", "--cms", f"{tables_small}/cms_messages.parquet", "--analytics", f"{tables_small}/analytics_messages.parquet",
-         "--person", f"{scratch}/person", "--quarantine", f"{scratch}/q", "--checkpoint", f"{scratch}/cp",
+         "--out", f"{scratch}/out", "--checkpoint", f"{scratch}/cp",
          "--as-of", "2026-07-01", "--starting", "earliest", "--available-now"]
     )
     run(args, spark)
-    assert spark.read.parquet(f"{scratch}/person").count() > 0
-    assert spark.read.parquet(f"{scratch}/q").count() > 0
+    person, quarantine = routed_file_topics(f"{scratch}/out", "person", "quarantine")
+    assert read_topic(spark, person, streaming=False).count() > 0
+    assert read_rejects(spark, quarantine).count() > 0
 
 
 def test_module_help_runs():
