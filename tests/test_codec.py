@@ -188,3 +188,18 @@ def test_encoder_escapes(spark):
     df = spark.createDataFrame(rows, "id string, firstName string, lastName string, extra string")
     value = codec.encode_records(df).first().value
     assert value == ref.encode(rows[0], ("id", "firstName", "lastName", "extra"))
+
+
+def test_invalid_utf8_and_escaped_keys(spark):
+    # Made-up messages: broken UTF-8 bytes, and a key written with an escape.
+    values = [b'{"id":1,"fullName":"A \xff B","age":30}', b'{"\\u0069d":5,"fullName":"A B","age":30}', b'{"id":1,"fullName":"A B","age":30}\n']
+    rows = [(0, i, dt.datetime(2026, 3, 1), v) for i, v in enumerate(values)]
+    df = spark.createDataFrame(rows, MESSAGE)
+    got = {
+        r.topic_offset: (r.problem, r.id if r.problem is None else None)
+        for r in codec.parse_messages(df, codec.ANALYTICS_CODEC).collect()
+    }
+    assert got == {0: ("malformed", None), 1: (None, 5), 2: (None, 1)}
+    for i, v in enumerate(values):
+        problem, record = ref.decode(v, ref.ANALYTICS_FIELDS)
+        assert (problem, record[0] if record else None) == got[i]

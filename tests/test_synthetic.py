@@ -170,3 +170,23 @@ def test_feeds_batch_counts_and_validity(spark, words_df, scratch):
     cms_m, an_m = read_messages(spark, cms, streaming=False), read_messages(spark, analytics, streaming=False)
     assert (cms_m.count(), an_m.count()) == (700, 900)
     assert quarantine_messages(cms_m, an_m).count() == 0
+
+
+def test_failing_flow_stops_the_other(spark, words, scratch):
+    from pyspark.sql import functions as F
+
+    from personflow.sources.rate import index_stream
+    from personflow.sources.topics import write_topic
+
+    good = start_analytics_flow(spark, FileTopic(f"{scratch}/good"), words, checkpoint=f"{scratch}/cp-good", seed=1, rows_per_second=50)
+    failing = write_topic(
+        index_stream(spark, Rate.per_second(50)).select(
+            F.when(F.col("index") > 20, F.raise_error(F.lit("flow broke"))).otherwise(F.lit("x")).alias("value")
+        ),
+        FileTopic(f"{scratch}/bad"),
+        checkpoint=f"{scratch}/cp-bad",
+        trigger=Rate.per_second(50).trigger,
+    )
+    with pytest.raises(Exception, match="flow broke"):
+        run_until_produced([good, failing], 10_000, timeout=120)
+    assert not good.isActive and not failing.isActive
