@@ -11,11 +11,9 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from personflow.catalog.common import SAMPLE_AS_OF
-from personflow.functions import utc_date
-from personflow.operators import ON_ERROR_DROP
+from personflow.operators import ON_ERROR_DROP, derive_utc_date
 from personflow.operators.codec import decode_analytics, decode_cms, encode_cms, encode_records
 from personflow.operators.quarantine import quarantine_messages
 from personflow.plans.messages import import_topics_batch, read_persons
@@ -69,10 +67,8 @@ def encoded_cms_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def cms_produced_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each cms_person message's producer time with its UTC calendar date."""
-    messages = read_table(spark, tables_dir, CMS_MESSAGES)
-    return messages.select(
-        "topic_partition", "topic_offset", "produced_at", utc_date(F.col("produced_at")).alias("produced_date")
-    )
+    messages = read_table(spark, tables_dir, CMS_MESSAGES).select("topic_partition", "topic_offset", "produced_at")
+    return derive_utc_date(messages)
 
 
 def imported_topic_persons(

@@ -22,7 +22,7 @@ from personflow.operators import (
     split_full_name,
     stringify_id,
     validate_full_names,
-    with_age,
+    derive_age,
 )
 from personflow.plans import import_persons
 from personflow.sources import read_table
@@ -95,7 +95,7 @@ def adult_analytics_records(spark: SparkSession, tables_dir: str, *, min_age: in
 
 def cms_ages(spark: SparkSession, tables_dir: str, *, as_of: dt.date = SAMPLE_AS_OF) -> DataFrame:
     """Every CMS record's id and birthday with its age in completed years."""
-    return with_age(_cms(spark, tables_dir).select("id", "birthDay"), as_of=as_of)
+    return derive_age(_cms(spark, tables_dir).select("id", "birthDay"), as_of=as_of)
 
 
 def split_names(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -11,11 +11,12 @@ from personflow.operators.normalize import (
     analytics_problem,
     cms_person_columns,
     cms_problem,
+    derive_utc_date,
     normalize_analytics,
     normalize_cms,
     split_full_name,
     stringify_id,
-    with_age,
+    derive_age,
 )
 from personflow.operators.validate import validate_full_names
 
@@ -29,6 +30,7 @@ __all__ = [
     "analytics_problem",
     "cms_person_columns",
     "cms_problem",
+    "derive_utc_date",
     "filter_adults",
     "merge_streams",
     "normalize_analytics",
@@ -37,5 +39,5 @@ __all__ = [
     "split_full_name",
     "stringify_id",
     "validate_full_names",
-    "with_age",
+    "derive_age",
 ]

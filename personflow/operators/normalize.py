@@ -15,6 +15,7 @@ from personflow.functions import (
     is_convertible_name,
     last_name,
     name_problem,
+    utc_date,
 )
 from personflow.operators.guards import ON_ERROR_FAIL, select_valid
 
@@ -38,7 +39,7 @@ def analytics_problem(full_name: Column | None = None, *, strict_names: bool = F
     return F.when(~is_convertible_name(full_name), F.lit(BAD_NAME))
 
 
-def with_age(
+def derive_age(
     df: DataFrame,
     *,
     as_of: Column | dt.date | str | None = None,
@@ -107,6 +108,12 @@ def normalize_analytics(
     )
 
 
+def derive_utc_date(df: DataFrame, *, instant_col: str = "produced_at", out_col: str = "produced_date") -> DataFrame:
+    """Add the UTC calendar date of a TIMESTAMP column, whatever the session
+    time zone."""
+    return df.withColumn(out_col, utc_date(F.col(instant_col)))
+
+
 def split_full_name(analytics: DataFrame, *, name_col: str = "fullName") -> DataFrame:
     """Add ``firstName`` and ``lastName`` split from ``name_col``; both are
     null when the name is null or made only of spaces."""

@@ -67,3 +67,25 @@ def indexes_produced(query: StreamingQuery) -> int:
         found = _OFFSET.search(str(end or ""))
         return int(found.group(1)) if found else 0
     return 0
+
+
+def rate_sequence(
+    spark: SparkSession,
+    n: int | None = None,
+    *,
+    rows_per_second: float | None = None,
+    num_partitions: int | None = None,
+) -> DataFrame:
+    """Row indexes that drive the generators.
+
+    Without ``rows_per_second``: the bounded batch of indexes 0..n-1. With
+    it: a stream of indexes at that rate (run it with
+    ``Rate.per_second(rows_per_second).trigger``), limited to indexes below
+    ``n`` when n is given, unbounded otherwise.
+    """
+    if rows_per_second is None:
+        if n is None:
+            raise ValueError("a batch sequence needs n")
+        return index_range(spark, n, num_partitions=num_partitions)
+    indexes = index_stream(spark, Rate.per_second(rows_per_second), num_partitions=num_partitions)
+    return indexes if n is None else indexes.where(F.col("index") < F.lit(n))

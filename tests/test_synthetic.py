@@ -190,3 +190,14 @@ def test_failing_flow_stops_the_other(spark, words, scratch):
     with pytest.raises(Exception, match="flow broke"):
         run_until_produced([good, failing], 10_000, timeout=120)
     assert not good.isActive and not failing.isActive
+
+
+def test_rate_sequence_batch_and_stream(spark, scratch):
+    from personflow.sources.rate import rate_sequence
+
+    assert sorted(r["index"] for r in rate_sequence(spark, 50, num_partitions=3).collect()) == list(range(50))
+    stream = rate_sequence(spark, 30, rows_per_second=20)
+    assert stream.isStreaming
+    q = stream.writeStream.format("parquet").option("path", f"{scratch}/o").option("checkpointLocation", f"{scratch}/c").trigger(**Rate.per_second(20).trigger).start()
+    run_until_produced([q], 30, timeout=120)
+    assert sorted(r["index"] for r in spark.read.parquet(f"{scratch}/o").collect()) == list(range(30))
