@@ -91,7 +91,8 @@ def imported_topic_persons(
 
 
 CMS_PRODUCED_DATES_SQL = """
-SELECT topic_partition, topic_offset, produced_at,
+SELECT topic_partition, topic_offset,
+       timezone('UTC', produced_at) AS produced_at,
        CAST(timezone('UTC', produced_at) AS DATE) AS produced_date
 FROM cms_messages
 """

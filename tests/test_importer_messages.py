@@ -111,8 +111,8 @@ def test_utc_dates_match_sql(spark, tables_mid):
         got = spark_rows(messages.cms_produced_dates(spark, tables_mid).select("topic_partition", "topic_offset", "produced_date"))
     finally:
         spark.conf.set("spark.sql.session.timeZone", prev)
-    sql = messages.CMS_PRODUCED_DATES_SQL.replace("produced_at,", "", 1)
-    assert_same_rows(got, duckdb_rows(tables_mid, sql), "utc dates")
+    expected = Counter({(p, o, d): n for (p, o, _, d), n in duckdb_rows(tables_mid, messages.CMS_PRODUCED_DATES_SQL).items()})
+    assert_same_rows(got, expected, "utc dates")
 
 
 def test_utc_date_edges(spark):
@@ -256,3 +256,24 @@ def test_kafka_routing_records(spark):
 def _messages_df(spark, values):
     rows = [(0, i, dt.datetime(2026, 3, 1), v) for i, v in enumerate(values)]
     return spark.createDataFrame(rows, "topic_partition int, topic_offset bigint, produced_at timestamp, value binary")
+
+
+def test_job_and_sql_agree_on_instants(spark, tables_mid):
+    got = spark_rows(messages.cms_produced_dates(spark, tables_mid))
+    assert_same_rows(got, duckdb_rows(tables_mid, messages.CMS_PRODUCED_DATES_SQL), "instants and dates")
+
+
+def test_stream_with_an_idle_input(spark, scratch):
+    from personflow.plans import import_persons
+
+    empty, an_dir = f"{scratch}/empty", f"{scratch}/an"
+    os.makedirs(empty)
+    spark.createDataFrame([(1, "X Y", 30), (2, "Z W", 5)], ANALYTICS_PERSON).write.parquet(an_dir)
+    persons = import_persons(
+        spark.readStream.schema(CMS_PERSON).parquet(empty),
+        spark.readStream.schema(ANALYTICS_PERSON).parquet(an_dir),
+        as_of=SAMPLE_AS_OF, on_error="drop",
+    )
+    q = persons.writeStream.format("parquet").option("path", f"{scratch}/out").option("checkpointLocation", f"{scratch}/cp").trigger(availableNow=True).start()
+    await_all([q], timeout=120)
+    assert spark_rows(spark.read.parquet(f"{scratch}/out")) == Counter({("1", "X", "Y", 30): 1})
