@@ -78,3 +78,13 @@ def test_cli_importer_available_now(spark, scratch, tables_small):
 def test_module_help_runs():
     out = subprocess.run([sys.executable, "-m", "personflow", "--help"], capture_output=True, text=True, timeout=120)
     assert out.returncode == 0 and "importer" in out.stdout
+
+
+def test_sql_conf_is_restored(spark):
+    from personflow.sources.workspace import sql_conf
+
+    key = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(key, None)
+    with sql_conf(spark, {key: "2"}):
+        assert spark.conf.get(key) == "2"
+    assert spark.conf.get(key, None) == before
