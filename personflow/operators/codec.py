@@ -7,9 +7,10 @@ strings take the text of strings, numbers and booleans; dates must be real
 ``'skip'`` for the JSON literal ``null``, otherwise the first that applies of
 ``'malformed'``, ``'unknown_key'`` and ``'bad_value'``.
 
-The JSON is parsed once per message, below a generator barrier (see
+A message in the common compact form is parsed once; only the few others
+also get a typed parse. The checks sit below a generator barrier (see
 :mod:`personflow.operators.guards`) so later filters cannot copy the parse
-or skip the checks. Everything runs in the JVM; there is no Python UDF.
+or skip them. Everything runs in the JVM; there is no Python UDF.
 """
 
 from __future__ import annotations
@@ -106,7 +107,7 @@ def parse_messages(messages: DataFrame, codec: RecordCodec, *, fail_on_invalid:
         text.rlike(J.compact_object_pattern(codec.fields)).alias("_fast"),
     )
     # One pass over every message for the field texts; the typed parse only
-    # for messages that are not a flat object of known keys.
+    # for messages that are not in the compact form the fast pattern accepts.
     extracted = scanned.select("*", F.json_tuple(F.col("_text"), *codec.fields).alias(*raw_names))
     parsed = extracted.select(
         "*",
