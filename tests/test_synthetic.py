@@ -201,3 +201,12 @@ def test_rate_sequence_batch_and_stream(spark, scratch):
     q = stream.writeStream.format("parquet").option("path", f"{scratch}/o").option("checkpointLocation", f"{scratch}/c").trigger(**Rate.per_second(20).trigger).start()
     run_until_produced([q], 30, timeout=120)
     assert sorted(r["index"] for r in spark.read.parquet(f"{scratch}/o").collect()) == list(range(30))
+
+
+def test_dictionary_numbering_is_dense_per_kind(words_df, words):
+    rows = words.words.collect()
+    by_kind = {}
+    for r in rows:
+        by_kind.setdefault(r.kind, []).append(r.pos)
+    for kind, positions in by_kind.items():
+        assert sorted(positions) == list(range(words.count(kind))), kind
