@@ -48,11 +48,15 @@ def decoded_analytics_messages(spark: SparkSession, tables_dir: str) -> DataFram
 
 def invalid_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every message of both topics the importer cannot take, with the
-    reason. The full side output also carries the time and the bytes."""
+    reason. The rejects are kept aside, with their time and original bytes,
+    in a folder under the shared checkpoint folder; the listing is read
+    from there."""
     rejected = quarantine_messages(
         _messages(spark, tables_dir, CMS_MESSAGES), _messages(spark, tables_dir, ANALYTICS_MESSAGES)
     )
-    return rejected.select("topic", "topic_partition", "topic_offset", "reason")
+    side_output = f"{new_run_folder(spark, 'quarantine')}/rejects"
+    rejected.write.mode("errorifexists").parquet(side_output)
+    return spark.read.parquet(side_output).select("topic", "topic_partition", "topic_offset", "reason")
 
 
 def encoded_analytics_records(spark: SparkSession, tables_dir: str) -> DataFrame:
