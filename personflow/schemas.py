@@ -50,6 +50,15 @@ MESSAGE = T.StructType(
     ]
 )
 
+# The name dictionary the generators draw from.
+NAME_WORD = T.StructType(
+    [
+        T.StructField("word_id", T.IntegerType()),
+        T.StructField("kind", T.StringType()),
+        T.StructField("word", T.StringType()),
+    ]
+)
+
 CMS_FIELDS = tuple(f.name for f in CMS_PERSON.fields)
 ANALYTICS_FIELDS = tuple(f.name for f in ANALYTICS_PERSON.fields)
 PERSON_FIELDS = tuple(f.name for f in PERSON.fields)
