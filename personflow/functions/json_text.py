@@ -71,7 +71,7 @@ def compact_object_pattern(keys: Sequence[str]) -> str:
     """Pattern for the common compact form: one object with only ``keys``,
     scalar values, no white space and no escapes in strings. About twice as
     fast to match as :func:`flat_object_pattern`; anything it rejects is
-    still judged in full by the slower path."""
+    still checked in full by the slower path."""
     key = '"(?:' + "|".join(re.escape(k) for k in keys) + ')"'
     member = rf"{key}:{_COMPACT_SCALAR}"
     return rf"\A\{{(?:{member}(?:,{member})*+)?+\}}\z"

@@ -31,7 +31,7 @@ KIND_SUFFIX = "suffix"
 # Broadcast the numbered dictionary only up to this many words.
 BROADCAST_WORDS_LIMIT = 1_000_000
 # Words of one kind are numbered by one sorted window task; a name
-# dictionary is a small reference table, and larger inputs are refused.
+# dictionary is a small lookup table, and larger inputs are refused.
 MAX_WORDS_PER_KIND = 20_000_000
 
 # Share of analytics names with a title and with a suffix, per thousand.
@@ -53,7 +53,7 @@ class NameDictionary:
 
     @classmethod
     def from_table(cls, words: DataFrame) -> NameDictionary:
-        # One small aggregate row per kind reaches the driver.
+        # One small aggregate row per kind reaches the Spark driver.
         counts = {r["kind"]: int(r["n"]) for r in words.groupBy("kind").agg(F.count("*").alias("n")).collect()}
         too_big = {k: n for k, n in counts.items() if n > MAX_WORDS_PER_KIND}
         if too_big:

@@ -22,7 +22,8 @@ from personflow.sources.synthetic import NameDictionary, generate_analytics_pers
 from personflow.sources.topics import Topic, write_topic
 from personflow.streaming.runner import await_condition
 
-REFERENCE_ROWS_PER_SECOND = 1.0
+# One new row per second per flow unless told otherwise.
+DEFAULT_ROWS_PER_SECOND = 1.0
 
 
 def _bounded(indexes: DataFrame, n: int | None) -> DataFrame:
@@ -37,7 +38,7 @@ def start_cms_flow(
     checkpoint: str,
     seed: int,
     as_of: Column | dt.date | str | None = None,
-    rows_per_second: float = REFERENCE_ROWS_PER_SECOND,
+    rows_per_second: float = DEFAULT_ROWS_PER_SECOND,
     n: int | None = None,
     num_partitions: int | None = None,
 ) -> StreamingQuery:
@@ -56,7 +57,7 @@ def start_analytics_flow(
     *,
     checkpoint: str,
     seed: int,
-    rows_per_second: float = REFERENCE_ROWS_PER_SECOND,
+    rows_per_second: float = DEFAULT_ROWS_PER_SECOND,
     n: int | None = None,
     num_partitions: int | None = None,
 ) -> StreamingQuery:
@@ -77,7 +78,7 @@ def start_datagen(
     checkpoint: str,
     seed: int,
     as_of: Column | dt.date | str | None = None,
-    rows_per_second: float = REFERENCE_ROWS_PER_SECOND,
+    rows_per_second: float = DEFAULT_ROWS_PER_SECOND,
     n: int | None = None,
 ) -> list[StreamingQuery]:
     """Start both flows, each with its own checkpoint under ``checkpoint``."""

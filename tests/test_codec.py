@@ -1,4 +1,4 @@
-"""The Spark message decoder and encoder against the plain-Python reference,
+"""The Spark message decoder and encoder against a plain-Python decoder,
 over whole message tables and hand-made edge messages."""
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from personflow.operators import codec
 from personflow.operators.quarantine import quarantine_messages
 from personflow.schemas import MESSAGE
-from tests import json_reference as ref
+from tests import json_plain as ref
 from tests.helpers import assert_same_rows, spark_rows
 
 TOPICS = [
@@ -42,7 +42,7 @@ def _expected(table_path, fields):
 
 @pytest.mark.parametrize("table,rcodec,fields", TOPICS, ids=[t[0] for t in TOPICS])
 @pytest.mark.parametrize("which", ["tables_mid", "tables_odd"])
-def test_decoder_matches_reference(spark, request, which, table, rcodec, fields):
+def test_decoder_matches_plain_decoder(spark, request, which, table, rcodec, fields):
     folder = request.getfixturevalue(which)
     path = f"{folder}/{table}.parquet"
     valid, problems = _expected(path, fields)
@@ -153,7 +153,7 @@ def test_single_parse_in_plan(spark, tables_mid):
 
 
 @pytest.mark.parametrize("table,rcodec,fields", TOPICS, ids=[t[0] for t in TOPICS])
-def test_quarantine_matches_reference(spark, tables_odd, table, rcodec, fields):
+def test_quarantine_matches_plain_decoder(spark, tables_odd, table, rcodec, fields):
     path = f"{tables_odd}/{table}.parquet"
     messages = spark.read.parquet(path)
     args = (messages, None) if rcodec is codec.CMS_CODEC else (None, messages)
@@ -172,7 +172,7 @@ def test_quarantine_matches_reference(spark, tables_odd, table, rcodec, fields):
 
 
 @pytest.mark.parametrize("table,names", [("analytics_records", ("id", "fullName", "age")), ("cms_records", ("id", "firstName", "lastName", "birthDay"))])
-def test_encoder_matches_reference_and_round_trips(spark, tables_odd, table, names):
+def test_encoder_matches_plain_encoder_and_round_trips(spark, tables_odd, table, names):
     records = spark.read.parquet(f"{tables_odd}/{table}.parquet").select(*names)
     encoded = codec.encode_records(records)
     expected = Counter(ref.encode(tuple(r.values()), names) for r in pq.read_table(f"{tables_odd}/{table}.parquet").select(list(names)).to_pylist())

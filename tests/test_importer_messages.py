@@ -18,7 +18,7 @@ from personflow.schemas import ANALYTICS_PERSON, CMS_PERSON
 from personflow.sources.topics import FileTopic, read_messages, read_topic, routed_file_topics, write_topic
 from personflow.streaming.importer import start_importer
 from personflow.streaming.runner import AVAILABLE_NOW, await_all
-from tests import json_reference as ref
+from tests import json_plain as ref
 from tests.helpers import assert_same_rows, duckdb_rows, spark_rows
 
 
@@ -49,7 +49,7 @@ def expected_persons(folder: str, as_of=SAMPLE_AS_OF, min_age=18) -> Counter:
 
 
 @pytest.mark.parametrize("job", [messages.imported_topic_persons, streams.streamed_topic_persons])
-def test_importers_match_reference(spark, tables_odd, job):
+def test_importers_match_plain_decoder(spark, tables_odd, job):
     assert_same_rows(spark_rows(job(spark, tables_odd)), expected_persons(tables_odd), job.__name__)
 
 
