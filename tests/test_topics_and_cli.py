@@ -88,3 +88,14 @@ def test_sql_conf_is_restored(spark):
     with sql_conf(spark, {key: "2"}):
         assert spark.conf.get(key) == "2"
     assert spark.conf.get(key, None) == before
+
+
+def test_cli_datagen_bounded(spark, scratch, tables_small):
+    args = build_parser().parse_args(
+        ["datagen", "--cms", f"{scratch}/cms", "--analytics", f"{scratch}/an",
+         "--words", f"{tables_small}/name_words.parquet", "--checkpoint", f"{scratch}/cp",
+         "--rows-per-second", "100", "--n", "150", "--as-of", "2026-07-01"]
+    )
+    run(args, spark)
+    assert read_topic(spark, FileTopic(f"{scratch}/cms"), streaming=False).count() == 150
+    assert read_topic(spark, FileTopic(f"{scratch}/an"), streaming=False).count() == 150
