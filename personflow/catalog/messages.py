@@ -100,3 +100,14 @@ SELECT topic_partition, topic_offset,
        CAST(timezone('UTC', produced_at) AS DATE) AS produced_date
 FROM cms_messages
 """
+
+ENCODED_ANALYTICS_RECORDS_SQL = """
+SELECT CAST(json_object('id', id, 'fullName', fullName, 'age', age) AS VARCHAR) AS value
+FROM analytics_records
+"""
+
+ENCODED_CMS_RECORDS_SQL = """
+SELECT CAST(json_object('id', id, 'firstName', firstName, 'lastName', lastName,
+                        'birthDay', strftime(birthDay, '%Y-%m-%d')) AS VARCHAR) AS value
+FROM cms_records
+"""

@@ -203,3 +203,16 @@ def test_invalid_utf8_and_escaped_keys(spark):
     for i, v in enumerate(values):
         problem, record = ref.decode(v, ref.ANALYTICS_FIELDS)
         assert (problem, record[0] if record else None) == got[i]
+
+
+@pytest.mark.parametrize("which", ["tables_mid", "tables_odd"])
+def test_encoders_match_sql(spark, request, which):
+    from personflow.catalog import messages
+    from tests.helpers import duckdb_rows
+
+    tables = request.getfixturevalue(which)
+    for job, sql in (
+        (messages.encoded_analytics_records, messages.ENCODED_ANALYTICS_RECORDS_SQL),
+        (messages.encoded_cms_records, messages.ENCODED_CMS_RECORDS_SQL),
+    ):
+        assert_same_rows(spark_rows(job(spark, tables)), duckdb_rows(tables, sql), job.__name__)
