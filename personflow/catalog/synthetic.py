@@ -169,3 +169,9 @@ def generated_then_imported(
     )
     await_all([query], timeout=FLOW_TIMEOUT_S)
     return read_persons(spark, person_topic)
+
+
+# The drained index stream: 0 to n-1 once each, n the dictionary size.
+INDEX_SEQUENCE_SQL = """
+SELECT range AS "index" FROM range((SELECT count(*) FROM name_words))
+"""

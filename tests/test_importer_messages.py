@@ -11,7 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from personflow.catalog import SAMPLE_AS_OF, messages, streams
+from personflow.catalog import SAMPLE_AS_OF, messages, records, streams
 from personflow.operators.codec import PERSON_CODEC, decode_messages
 from personflow.plans.messages import OUTPUT_PERSON, OUTPUT_QUARANTINE, import_topics_batch, read_rejects
 from personflow.schemas import ANALYTICS_PERSON, CMS_PERSON
@@ -277,3 +277,15 @@ def test_stream_with_an_idle_input(spark, scratch):
     q = persons.writeStream.format("parquet").option("path", f"{scratch}/out").option("checkpointLocation", f"{scratch}/cp").trigger(availableNow=True).start()
     await_all([q], timeout=120)
     assert spark_rows(spark.read.parquet(f"{scratch}/out")) == Counter({("1", "X", "Y", 30): 1})
+
+
+@pytest.mark.parametrize(
+    "job,sql",
+    [
+        (streams.streamed_cms_topic, streams.CMS_TOPIC_VALUES_SQL),
+        (streams.republished_analytics_topic, streams.ANALYTICS_TOPIC_VALUES_SQL),
+        (streams.streamed_adult_persons, records.ADULT_PERSONS_SQL),
+    ],
+)
+def test_stream_jobs_match_sql(spark, tables_odd, job, sql):
+    assert_same_rows(spark_rows(job(spark, tables_odd)), duckdb_rows(tables_odd, sql), job.__name__)

@@ -210,3 +210,10 @@ def test_dictionary_numbering_is_dense_per_kind(words_df, words):
         by_kind.setdefault(r.kind, []).append(r.pos)
     for kind, positions in by_kind.items():
         assert sorted(positions) == list(range(words.count(kind))), kind
+
+
+def test_rate_sequence_job_matches_sql(spark, tables_small):
+    from tests.helpers import duckdb_rows
+
+    got = spark_rows(synthetic.index_sequence(spark, tables_small))
+    assert_same_rows(got, duckdb_rows(tables_small, synthetic.INDEX_SEQUENCE_SQL), "rate sequence")
