@@ -67,6 +67,31 @@ def flat_object_pattern(keys: Sequence[str] | None = None) -> str:
     return rf"\A{_WS}\{{{_WS}(?:{member}(?:,{_WS}{member})*+)?+\}}{_WS}\z"
 
 
+# Nesting depth of values that :func:`single_object_pattern` follows; a
+# deeper message is reported malformed, which it would be quarantined as
+# in any case (valid records never nest).
+NESTING_DEPTH = 3
+
+
+def _value_pattern(depth: int) -> str:
+    if depth == 0:
+        return _SCALAR
+    inner = _value_pattern(depth - 1)
+    array = rf"\[{_WS}(?:{inner}{_WS}(?:,{_WS}{inner}{_WS})*+)?+\]"
+    member = rf"{_STRING}{_WS}:{_WS}{inner}{_WS}"
+    obj = rf"\{{{_WS}(?:{member}(?:,{_WS}{member})*+)?+\}}"
+    return rf"(?:{_STRING}|{_NUMBER}|true|false|null|{array}|{obj})"
+
+
+def single_object_pattern(depth: int = NESTING_DEPTH) -> str:
+    """Pattern for exactly one JSON object, any keys, values nested up to
+    ``depth`` levels, and only white space after it. Nested JSON is not a
+    regular language in general, but with the depth bounded it is."""
+    value = _value_pattern(depth)
+    member = rf"{_STRING}{_WS}:{_WS}{value}{_WS}"
+    return rf"\A{_WS}\{{{_WS}(?:{member}(?:,{_WS}{member})*+)?+\}}{_WS}\z"
+
+
 def compact_object_pattern(keys: Sequence[str]) -> str:
     """Pattern for the common compact form: one object with only ``keys``,
     scalar values, no white space and no escapes in strings. About twice as

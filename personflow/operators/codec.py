@@ -134,7 +134,7 @@ def parse_messages(messages: DataFrame, codec: RecordCodec, *, fail_on_invalid:
     fast = F.col("_fast")
     known = F.array(*[F.lit(f) for f in codec.fields])
     keys_known = fast | (F.size(F.array_except(F.json_object_keys(text), known)) == F.lit(0))
-    flat = fast | text.rlike(J.flat_object_pattern())
+    single_object = fast | text.rlike(J.single_object_pattern())
     values = [F.col(f"_val_{f}") for f in codec.fields]
     any_fault = F.col(f"_bad_{codec.fields[0]}")
     for f in codec.fields[1:]:
@@ -145,11 +145,10 @@ def parse_messages(messages: DataFrame, codec: RecordCodec, *, fail_on_invalid:
         .when(fast, F.when(any_fault, F.lit(BAD_VALUE)))
         .when(text.rlike(J.NULL_LITERAL_PATTERN), F.lit(SKIP))
         .when(F.col("_parsed").isNull() | F.col("_parsed._corrupt_record").isNotNull(), F.lit(MALFORMED))
+        # The parser ignores text after the first object; the pattern does not.
+        .when(~single_object, F.lit(MALFORMED))
         .when(~keys_known, F.lit(UNKNOWN_KEY))
         .when(any_fault, F.lit(BAD_VALUE))
-        # Only a flat object with known keys gets here; if it still fails the
-        # pattern, text follows the object.
-        .when(~flat, F.lit(MALFORMED))
     )
     checked = converted.select(*meta, "value", problem.alias("problem"), *[v.alias(f) for v, f in zip(values, codec.fields)])
     record = F.struct(F.col("problem"), *[F.col(f) for f in codec.fields])
