@@ -5,15 +5,16 @@ A message is valid only as exactly one JSON object whose values are scalars
 than that: it ignores text after the first value and cannot say whether a
 string field was sent as a string or as an object. So the checks combine:
 
-* a regular expression for a flat JSON object, which is a regular language
-  because valid values never nest; with the record's key names spelled out
+* a regular expression for the compact flat object with the record's key
+  names spelled out, a regular language because valid values never nest;
   it accepts the common case in one pass and rejects trailing text;
-* for messages the pattern accepts, ``json_tuple`` takes every field's text
-  in one pass (escapes resolved, the last of repeated keys wins); their
-  JSON types do not matter any more, since all values are scalars;
-* for the few messages the pattern rejects, one ``from_json`` parse into
-  VARIANT fields, which keeps each value's JSON type, and
-  ``json_object_keys`` to tell unknown keys from other faults.
+* for messages that pattern accepts, ``json_tuple`` takes every field's
+  text in one pass (escapes resolved, the last of repeated keys wins);
+  their JSON types do not matter any more, since all values are scalars;
+* for the few messages it rejects, one ``from_json`` parse into VARIANT
+  fields, which keeps each value's JSON type, ``json_object_keys`` to tell
+  unknown keys from other faults, and a bounded-depth object pattern that
+  finds text after the object.
 """
 
 from __future__ import annotations
@@ -57,16 +58,6 @@ JSON_PARSE_OPTIONS = {
 NUMERIC_VARIANT_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE")
 
 
-def flat_object_pattern(keys: Sequence[str] | None = None) -> str:
-    """Pattern for one JSON object with scalar values and nothing after it.
-
-    With ``keys`` only those key names, spelled without escapes, are allowed.
-    """
-    key = _STRING if keys is None else '"(?:' + "|".join(re.escape(k) for k in keys) + ')"'
-    member = rf"{key}{_WS}:{_WS}{_SCALAR}{_WS}"
-    return rf"\A{_WS}\{{{_WS}(?:{member}(?:,{_WS}{member})*+)?+\}}{_WS}\z"
-
-
 # Nesting depth of values that :func:`single_object_pattern` follows; a
 # deeper message is reported malformed, which it would be quarantined as
 # in any case (valid records never nest).
@@ -95,8 +86,8 @@ def single_object_pattern(depth: int = NESTING_DEPTH) -> str:
 def compact_object_pattern(keys: Sequence[str]) -> str:
     """Pattern for the common compact form: one object with only ``keys``,
     scalar values, no white space and no escapes in strings. About twice as
-    fast to match as :func:`flat_object_pattern`; anything it rejects is
-    still checked in full by the slower path."""
+    fast to match as a pattern allowing white space and escapes; anything
+    it rejects is still checked in full by the slower path."""
     key = '"(?:' + "|".join(re.escape(k) for k in keys) + ')"'
     member = rf"{key}:{_COMPACT_SCALAR}"
     return rf"\A\{{(?:{member}(?:,{member})*+)?+\}}\z"
