@@ -31,7 +31,11 @@ _WS = r"[ \t\n\r]*+"
 _STRING = r'"[^"\\\x00-\x1f]*+(?:\\(?:["\\/bfnrt]|u[0-9a-fA-F]{4})[^"\\\x00-\x1f]*+)*+"'
 _NUMBER = r"-?+(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?+[0-9]++)?+"
 _SCALAR = rf"(?:{_STRING}|{_NUMBER}|true|false|null)"
-_COMPACT_SCALAR = rf'(?:"[^"\\\x00-\x1f]*+"|{_NUMBER}|true|false|null)'
+_COMPACT_STRING = r'"[^"\\\x00-\x1f]*+"'
+_COMPACT_SCALAR = rf"(?:{_COMPACT_STRING}|{_NUMBER}|true|false|null)"
+# Values a text field may hold on the fast path: numbers only as plain
+# integers, whose text every parser writes back unchanged.
+_COMPACT_TEXT_SCALAR = rf"(?:{_COMPACT_STRING}|0|-?+[1-9][0-9]*+|true|false|null)"
 
 NULL_LITERAL_PATTERN = rf"\A{_WS}null{_WS}\z"
 DATE_TEXT_PATTERN = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
@@ -83,16 +87,42 @@ def single_object_pattern(depth: int = NESTING_DEPTH) -> str:
     return rf"\A{_WS}\{{{_WS}(?:{member}(?:,{_WS}{member})*+)?+\}}{_WS}\z"
 
 
-def compact_object_pattern(keys: Sequence[str]) -> str:
+def compact_object_pattern(keys: Sequence[str], text_keys: Sequence[str] = ()) -> str:
     """Pattern for the common compact form: one object with only ``keys``,
-    scalar values, no white space and no escapes in strings. About twice as
+    scalar values, no white space and no escapes in strings; the values of
+    ``text_keys`` hold no fractional or exponent numbers. About twice as
     fast to match as a pattern allowing white space and escapes; anything
     it rejects is still checked in full by the slower path."""
-    key = '"(?:' + "|".join(re.escape(k) for k in keys) + ')"'
-    member = rf"{key}:{_COMPACT_SCALAR}"
+
+    def alternatives(names: Sequence[str]) -> str:
+        return '"(?:' + "|".join(re.escape(k) for k in names) + ')"'
+
+    other = [k for k in keys if k not in text_keys]
+    members = []
+    if other:
+        members.append(rf"{alternatives(other)}:{_COMPACT_SCALAR}")
+    if text_keys:
+        members.append(rf"{alternatives(text_keys)}:{_COMPACT_TEXT_SCALAR}")
+    member = "(?:" + "|".join(members) + ")"
     return rf"\A\{{(?:{member}(?:,{member})*+)?+\}}\z"
 
 
+def compact_keys_unique(text: Column, keys: Sequence[str]) -> Column:
+    """For a message in the compact form: no key appears twice. There a
+    string holds no quote, so ``":`` occurs once per member and ``"key":``
+    only where that key is written; counting both is enough."""
+    members = (F.length(text) - F.length(F.replace(text, F.lit('":'), F.lit("")))) / F.lit(2)
+    present = sum((F.instr(text, f'"{k}":') > F.lit(0)).cast("int") for k in keys)
+    return members == present
+
+
+def number_text(text: Column, key: str) -> Column:
+    """The JSON text of the number that is the last value of ``key`` in a
+    message, as sent; the empty string if there is none."""
+    pattern = rf'(?s)\A.*"{re.escape(key)}"{_WS}:{_WS}(-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)'
+    return F.regexp_extract(text, pattern, 1)
+
+
 def variant_struct_ddl(fields: Sequence[str]) -> str:
     """DDL for parsing a message into one VARIANT per known field plus the
     corrupt-record column."""
@@ -146,10 +176,14 @@ def integer_value(v: Column, t: Column, target: str) -> Column:
     )
 
 
-def text_value(v: Column, t: Column) -> Column:
+def text_value(v: Column, t: Column, sent_number: Column | None = None) -> Column:
     """A string field: a string gives its text, a number or boolean its JSON
-    text, null or absent gives null."""
-    return F.when(v.isNotNull() & (t != F.lit("VOID")) & is_scalar_type(t), F.try_variant_get(v, "$", "string"))
+    text (``sent_number``, the number as written in the message, when
+    given), null or absent gives null."""
+    text = F.try_variant_get(v, "$", "string")
+    if sent_number is not None:
+        text = F.coalesce(F.nullif(sent_number, F.lit("")), text)
+    return F.when(v.isNotNull() & (t != F.lit("VOID")) & is_scalar_type(t), text)
 
 
 def text_is_bad(v: Column, t: Column) -> Column:

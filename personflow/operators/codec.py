@@ -55,6 +55,10 @@ class RecordCodec:
     def kind(self, field: str) -> str:
         return _KINDS[self.schema[field].dataType]
 
+    @property
+    def text_fields(self) -> tuple[str, ...]:
+        return tuple(f for f in self.fields if self.kind(f) == "string")
+
 
 CMS_CODEC = RecordCodec("CMS message", TOPIC_CMS_PERSON, CMS_PERSON)
 ANALYTICS_CODEC = RecordCodec("analytics message", TOPIC_ANALYTICS_PERSON, ANALYTICS_PERSON)
@@ -73,7 +77,8 @@ def _field_value_and_fault(codec: RecordCodec, field: str) -> tuple[Column, Colu
         value = F.when(fast, J.integer_from_text(raw, kind)).otherwise(J.integer_value(v, t, kind))
         return value, value.isNull()
     if kind == "string":
-        return F.when(fast, raw).otherwise(J.text_value(v, t)), ~fast & J.text_is_bad(v, t)
+        slow = J.text_value(v, t, F.col(f"_sent_{field}"))
+        return F.when(fast, raw).otherwise(slow), ~fast & J.text_is_bad(v, t)
     fast_date = J.date_from_text(raw)
     slow_date = J.date_value(v, t)
     value = F.when(fast, fast_date).otherwise(slow_date)
@@ -100,11 +105,17 @@ def parse_messages(messages: DataFrame, codec: RecordCodec, *, fail_on_invalid:
     meta = [c for c in messages.columns if c != "value"]
     text = F.col("value").cast("string")
     raw_names = [f"_raw_{f}" for f in codec.fields]
+    # The fast path: the compact form. Field extraction keeps the last
+    # non-null value of a repeated key, so a message with a null value must
+    # also have each key at most once; a null can only be written ":null
+    # there, which is cheap to test first.
+    compact = text.rlike(J.compact_object_pattern(codec.fields, codec.text_fields))
+    has_null = F.instr(text, '":null') > F.lit(0)
     scanned = messages.select(
         *meta,
         "value",
         text.alias("_text"),
-        text.rlike(J.compact_object_pattern(codec.fields)).alias("_fast"),
+        (compact & (~has_null | J.compact_keys_unique(text, codec.fields))).alias("_fast"),
     )
     # One pass over every message for the field texts; the typed parse only
     # for messages that are not in the compact form the fast pattern accepts.
@@ -119,6 +130,17 @@ def parse_messages(messages: DataFrame, codec: RecordCodec, *, fail_on_invalid:
     typed = parsed.select(
         "*", *[F.when(~F.col("_fast"), J.variant_type(F.col("_parsed")[f])).alias(f"_type_{f}") for f in codec.fields]
     )
+    # A number in a text field keeps the text it was sent as; looked up only
+    # for the few messages off the fast path that have one.
+    typed = typed.select(
+        "*",
+        *[
+            F.when(
+                ~F.col("_fast") & J.is_numeric_type(F.col(f"_type_{f}")), J.number_text(F.col("_text"), f)
+            ).alias(f"_sent_{f}")
+            for f in codec.text_fields
+        ],
+    )
 
     # Each field's value and fault once, in their own projection, so the
     # problem and the record below reuse them instead of recomputing.

@@ -21,6 +21,14 @@ class _Obj(list):
     pass
 
 
+class Num:
+    """A JSON number with the text it was sent as."""
+
+    def __init__(self, text: str):
+        self.text = text
+        self.value = Decimal(text)
+
+
 class Bad(Exception):
     pass
 
@@ -34,6 +42,8 @@ def _integer(value, kind):
         return 0
     if isinstance(value, bool) or isinstance(value, (_Obj, list)):
         raise Bad
+    if isinstance(value, Num):
+        value = value.value
     if isinstance(value, str):
         if not DECIMAL_TEXT.fullmatch(value):
             raise Bad
@@ -58,8 +68,8 @@ def _text(value):
         raise Bad
     if isinstance(value, bool):
         return "true" if value else "false"
-    if isinstance(value, (int, Decimal)):
-        return str(value)
+    if isinstance(value, Num):
+        return value.text
     return value
 
 
@@ -86,7 +96,7 @@ def decode(value: bytes | None, fields: dict[str, str]):
     if text.strip(" \t\n\r") == "null":
         return "skip", None
     try:
-        obj = json.loads(text, object_pairs_hook=_Obj, parse_float=Decimal, parse_constant=_reject_constant)
+        obj = json.loads(text, object_pairs_hook=_Obj, parse_float=Num, parse_int=Num, parse_constant=_reject_constant)
     except (ValueError, RecursionError):
         return "malformed", None
     if not isinstance(obj, _Obj):

@@ -216,3 +216,10 @@ def test_encoders_match_sql(spark, request, which):
         (messages.encoded_cms_records, messages.ENCODED_CMS_RECORDS_SQL),
     ):
         assert_same_rows(spark_rows(job(spark, tables)), duckdb_rows(tables, sql), job.__name__)
+
+
+def test_repeated_keys_last_value_wins_even_when_null(spark):
+    values = [b'{"id":false,"id":null}', b'{"id":7,"fullName":"A B","id":null,"age":20}', b'{"fullName":"A","fullName":null}', b'{"age":1,"age":"2"}']
+    rows = [(0, i, dt.datetime(2026, 3, 1), v) for i, v in enumerate(values)]
+    got = {r.topic_offset: (r.problem, r.id, r.fullName, r.age) for r in codec.parse_messages(spark.createDataFrame(rows, MESSAGE), codec.ANALYTICS_CODEC).collect()}
+    assert got == {0: (None, 0, None, 0), 1: (None, 0, "A B", 20), 2: (None, 0, None, 0), 3: (None, 0, None, 2)}

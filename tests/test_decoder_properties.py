@@ -68,3 +68,25 @@ def test_spark_decoder_agrees_with_plain_decoder(spark, batch):
         if expected[0] == "skip":
             expected = ("skip", None)
         assert got[i] == expected, value
+
+
+dates_text = st.sampled_from(["2000-02-29", "2001-02-29", "2001-2-3", "2001-13-01", "1999-12-31", "0999-01-01", "03/02/2001", "", "2001-02-03T10:00:00"])
+cms_values = st.one_of(scalars, dates_text, st.lists(scalars, max_size=2), st.dictionaries(st.sampled_from(["text"]), scalars, max_size=1))
+cms_keys = st.sampled_from(["id", "firstName", "lastName", "birthDay", "BirthDay", "x"])
+cms_messages = st.tuples(st.lists(st.tuples(cms_keys, cms_values), max_size=5), st.booleans(), st.sampled_from([0, 0, 0, 0, 1, 2, 3, 4])).map(lambda t: render(*t))
+
+
+@SETTINGS
+@given(batch=st.lists(cms_messages, min_size=1, max_size=60))
+def test_spark_cms_decoder_agrees_with_plain_decoder(spark, batch):
+    rows = [(0, i, dt.datetime(2026, 3, 1), v) for i, v in enumerate(batch)]
+    df = spark.createDataFrame(rows, MESSAGE)
+    got = {
+        r.topic_offset: (r.problem, (r.id, r.firstName, r.lastName, r.birthDay) if r.problem is None else None)
+        for r in codec.parse_messages(df, codec.CMS_CODEC).collect()
+    }
+    for i, value in enumerate(batch):
+        expected = ref.decode(value, ref.CMS_FIELDS)
+        if expected[0] == "skip":
+            expected = ("skip", None)
+        assert got[i] == expected, value
