@@ -6,6 +6,42 @@ decode JSON messages, convert each feed to the person shape, merge, keep the
 adults and publish JSON, and generate reproducible synthetic feeds.
 """
 
+from personflow.operators import (
+    filter_adults,
+    merge_streams,
+    normalize_analytics,
+    normalize_cms,
+    validate_full_names,
+)
+from personflow.operators.codec import decode_analytics, decode_cms, encode_cms, encode_persons, encode_records
+from personflow.operators.quarantine import quarantine_messages
 from personflow.plans import import_persons
+from personflow.plans.messages import import_messages, import_topics_batch, route_messages
+from personflow.sources.topics import FileTopic, KafkaTopic, read_topic, routed_file_topics, write_topic
+from personflow.streaming.datagen import start_datagen
+from personflow.streaming.importer import start_importer
 
-__all__ = ["import_persons"]
+__all__ = [
+    "FileTopic",
+    "KafkaTopic",
+    "decode_analytics",
+    "decode_cms",
+    "encode_cms",
+    "encode_persons",
+    "encode_records",
+    "filter_adults",
+    "import_messages",
+    "import_persons",
+    "import_topics_batch",
+    "merge_streams",
+    "normalize_analytics",
+    "normalize_cms",
+    "quarantine_messages",
+    "read_topic",
+    "routed_file_topics",
+    "route_messages",
+    "start_datagen",
+    "start_importer",
+    "validate_full_names",
+    "write_topic",
+]
