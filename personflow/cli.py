@@ -56,6 +56,9 @@ def build_parser() -> argparse.ArgumentParser:
     imp.add_argument("--fail-fast", action="store_true", help="stop on the first bad message instead of quarantining it")
     imp.add_argument("--starting", choices=(EARLIEST, LATEST), default=LATEST)
     imp.add_argument("--available-now", action="store_true", help="process what is there, then stop")
+    imp.add_argument("--trigger-seconds", type=int, help="micro-batch interval (default: as fast as possible)")
+    imp.add_argument("--max-offsets-per-trigger", type=int, help="bound a Kafka micro-batch")
+    imp.add_argument("--max-files-per-trigger", type=int, help="bound a file-topic micro-batch")
 
     gen = sub.add_parser("datagen", help="publish synthetic people to both input topics at a limited rate")
     gen.add_argument("--cms", default=KAFKA_PREFIX + TOPIC_CMS_PERSON)
@@ -86,8 +89,18 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _trigger(args: argparse.Namespace) -> dict | None:
+    from personflow.streaming.runner import AVAILABLE_NOW
+
+    if args.available_now:
+        return AVAILABLE_NOW
+    if args.trigger_seconds:
+        return {"processingTime": f"{args.trigger_seconds} seconds"}
+    return None
+
+
 def run(args: argparse.Namespace, spark: SparkSession) -> None:
-    from personflow.streaming.runner import AVAILABLE_NOW, await_all
+    from personflow.streaming.runner import await_all
 
     if args.command == "importer":
         from personflow.plans.messages import OUTPUT_PERSON, OUTPUT_QUARANTINE
@@ -112,7 +125,9 @@ def run(args: argparse.Namespace, spark: SparkSession) -> None:
             strict_names=args.strict_names,
             fail_fast=args.fail_fast,
             starting=args.starting,
-            trigger=AVAILABLE_NOW if args.available_now else None,
+            trigger=_trigger(args),
+            max_files_per_trigger=args.max_files_per_trigger,
+            max_offsets_per_trigger=args.max_offsets_per_trigger,
             min_partitions=spark.sparkContext.defaultParallelism,
         )
         await_all([query])

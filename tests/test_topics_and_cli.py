@@ -99,3 +99,14 @@ def test_cli_datagen_bounded(spark, scratch, tables_small):
     run(args, spark)
     assert read_topic(spark, FileTopic(f"{scratch}/cms"), streaming=False).count() == 150
     assert read_topic(spark, FileTopic(f"{scratch}/an"), streaming=False).count() == 150
+
+
+def test_cli_importer_bounded_batches(spark, scratch, tables_small):
+    args = build_parser().parse_args(
+        ["importer", "--cms", f"{tables_small}/cms_messages.parquet", "--analytics", f"{tables_small}/analytics_messages.parquet",
+         "--out", f"{scratch}/out", "--checkpoint", f"{scratch}/cp", "--as-of", "2026-07-01",
+         "--starting", "earliest", "--available-now", "--max-files-per-trigger", "1"]
+    )
+    run(args, spark)
+    person, _ = routed_file_topics(f"{scratch}/out", "person", "quarantine")
+    assert read_topic(spark, person, streaming=False).count() > 0
