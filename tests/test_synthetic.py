@@ -217,3 +217,12 @@ def test_rate_sequence_job_matches_sql(spark, tables_small):
 
     got = spark_rows(synthetic.index_sequence(spark, tables_small))
     assert_same_rows(got, duckdb_rows(tables_small, synthetic.INDEX_SEQUENCE_SQL), "rate sequence")
+
+
+def test_dictionary_without_titles_or_suffixes_and_empty_runs(spark, words_df):
+    core = NameDictionary.from_table(words_df.where("kind IN ('first', 'last')"))
+    rows = generate_analytics_persons(index_range(spark, 300), core, seed=4).collect()
+    assert len(rows) == 300
+    firsts = {r.word for r in words_df.where("kind = 'first'").collect()}
+    assert all(r.fullName.split(" ")[0] in firsts for r in rows)
+    assert generate_cms_persons(index_range(spark, 0), core, seed=4, as_of=SAMPLE_AS_OF).count() == 0
