@@ -86,78 +86,74 @@ def _field_value_and_fault(codec: RecordCodec, field: str) -> tuple[Column, Colu
     return value, fault
 
 
-def _location(df: DataFrame) -> Column:
+def _location(meta: tuple[str, ...]) -> Column:
     parts = []
     for name in ("topic_partition", "topic_offset"):
-        if name in df.columns:
+        if name in meta:
             parts += [F.lit(f" {name}="), F.coalesce(F.col(name).cast("string"), F.lit("?"))]
     return F.concat(F.lit(""), *parts) if parts else F.lit("")
 
 
-def parse_messages(messages: DataFrame, codec: RecordCodec, *, fail_on_invalid: bool = False) -> DataFrame:
-    """Every message with its ``problem`` and typed fields.
-
-    Columns other than ``value`` are kept (partition, offset and time when
-    the topic supplies them), ``value`` is kept for side outputs, and the
-    record fields follow. With ``fail_on_invalid`` the first message that is
-    neither valid nor the literal ``null`` stops the job.
-    """
-    meta = [c for c in messages.columns if c != "value"]
+def _parse_steps(codec: RecordCodec, meta: tuple[str, ...], fail_on_invalid: bool) -> list[list]:
+    """The projections of :func:`parse_messages`, in order. They name
+    columns only, so they serve any message DataFrame with these columns."""
     text = F.col("value").cast("string")
     raw_names = [f"_raw_{f}" for f in codec.fields]
+    steps: list[list] = []
     # The fast path: the compact form. Field extraction keeps the last
     # non-null value of a repeated key, so a message with a null value must
     # also have each key at most once; a null can only be written ":null
     # there, which is cheap to test first.
     compact = text.rlike(J.compact_object_pattern(codec.fields, codec.text_fields))
     has_null = F.instr(text, '":null') > F.lit(0)
-    scanned = messages.select(
-        *meta,
-        "value",
-        text.alias("_text"),
-        (compact & (~has_null | J.compact_keys_unique(text, codec.fields))).alias("_fast"),
-    )
+    fast_form = compact & (~has_null | J.compact_keys_unique(text, codec.fields))
+    steps.append([*meta, "value", text.alias("_text"), fast_form.alias("_fast")])
     # One pass over every message for the field texts; the typed parse only
     # for messages that are not in the compact form the fast pattern accepts.
-    extracted = scanned.select("*", F.json_tuple(F.col("_text"), *codec.fields).alias(*raw_names))
-    parsed = extracted.select(
-        "*",
-        F.when(
-            ~F.col("_fast"),
-            F.from_json(F.col("_text"), J.variant_struct_ddl(codec.fields), J.JSON_PARSE_OPTIONS),
-        ).alias("_parsed"),
+    steps.append(["*", F.json_tuple(F.col("_text"), *codec.fields).alias(*raw_names)])
+    steps.append(
+        [
+            "*",
+            F.when(
+                ~F.col("_fast"),
+                F.from_json(F.col("_text"), J.variant_struct_ddl(codec.fields), J.JSON_PARSE_OPTIONS),
+            ).alias("_parsed"),
+        ]
     )
-    typed = parsed.select(
-        "*", *[F.when(~F.col("_fast"), J.variant_type(F.col("_parsed")[f])).alias(f"_type_{f}") for f in codec.fields]
+    steps.append(
+        ["*", *[F.when(~F.col("_fast"), J.variant_type(F.col("_parsed")[f])).alias(f"_type_{f}") for f in codec.fields]]
     )
     # A number in a text field keeps the text it was sent as; looked up only
     # for the few messages off the fast path that have one.
-    typed = typed.select(
-        "*",
-        *[
-            F.when(
-                ~F.col("_fast") & J.is_numeric_type(F.col(f"_type_{f}")), J.number_text(F.col("_text"), f)
-            ).alias(f"_sent_{f}")
-            for f in codec.text_fields
-        ],
-    )
-
+    if codec.text_fields:
+        steps.append(
+            [
+                "*",
+                *[
+                    F.when(
+                        ~F.col("_fast") & J.is_numeric_type(F.col(f"_type_{f}")), J.number_text(F.col("_text"), f)
+                    ).alias(f"_sent_{f}")
+                    for f in codec.text_fields
+                ],
+            ]
+        )
     # Each field's value and fault once, in their own projection, so the
     # problem and the record below reuse them instead of recomputing.
-    converted = typed.select(
-        *meta,
-        "value",
-        "_text",
-        "_fast",
-        "_parsed",
-        *[c.alias(f"_{n}_{f}") for f in codec.fields for n, c in zip(("val", "bad"), _field_value_and_fault(codec, f))],
+    steps.append(
+        [
+            *meta,
+            "value",
+            "_text",
+            "_fast",
+            "_parsed",
+            *[c.alias(f"_{n}_{f}") for f in codec.fields for n, c in zip(("val", "bad"), _field_value_and_fault(codec, f))],
+        ]
     )
     text = F.col("_text")
     fast = F.col("_fast")
     known = F.array(*[F.lit(f) for f in codec.fields])
     keys_known = fast | (F.size(F.array_except(F.json_object_keys(text), known)) == F.lit(0))
     single_object = fast | text.rlike(J.single_object_pattern())
-    values = [F.col(f"_val_{f}") for f in codec.fields]
     any_fault = F.col(f"_bad_{codec.fields[0]}")
     for f in codec.fields[1:]:
         any_fault = any_fault | F.col(f"_bad_{f}")
@@ -172,15 +168,38 @@ def parse_messages(messages: DataFrame, codec: RecordCodec, *, fail_on_invalid:
         .when(~keys_known, F.lit(UNKNOWN_KEY))
         .when(any_fault, F.lit(BAD_VALUE))
     )
-    checked = converted.select(*meta, "value", problem.alias("problem"), *[v.alias(f) for v, f in zip(values, codec.fields)])
+    steps.append([*meta, "value", problem.alias("problem"), *[F.col(f"_val_{f}").alias(f) for f in codec.fields]])
     record = F.struct(F.col("problem"), *[F.col(f) for f in codec.fields])
     if fail_on_invalid:
         record = F.when(F.col("problem").isNull() | (F.col("problem") == F.lit(SKIP)), record).otherwise(
-            F.raise_error(
-                F.concat(F.lit(f"invalid {codec.label} ("), F.col("problem"), F.lit(")"), _location(checked))
-            )
+            F.raise_error(F.concat(F.lit(f"invalid {codec.label} ("), F.col("problem"), F.lit(")"), _location(meta)))
         )
-    return checked.select(*meta, "value", F.inline(F.array(record)))
+    steps.append([*meta, "value", F.inline(F.array(record))])
+    return steps
+
+
+# Built expressions per Spark application: building them takes hundreds of
+# calls into the JVM, and they do not depend on the DataFrame they serve.
+_STEPS_CACHE: dict[tuple, list[list]] = {}
+
+
+def parse_messages(messages: DataFrame, codec: RecordCodec, *, fail_on_invalid: bool = False) -> DataFrame:
+    """Every message with its ``problem`` and typed fields.
+
+    Columns other than ``value`` are kept (partition, offset and time when
+    the topic supplies them), ``value`` is kept for side outputs, and the
+    record fields follow. With ``fail_on_invalid`` the first message that is
+    neither valid nor the literal ``null`` stops the job.
+    """
+    meta = tuple(c for c in messages.columns if c != "value")
+    app = messages.sparkSession.sparkContext.applicationId
+    key = (app, codec.label, codec.fields, meta, fail_on_invalid)
+    if key not in _STEPS_CACHE:
+        _STEPS_CACHE[key] = _parse_steps(codec, meta, fail_on_invalid)
+    df = messages
+    for columns in _STEPS_CACHE[key]:
+        df = df.select(*columns)
+    return df
 
 
 def decode_messages(messages: DataFrame, codec: RecordCodec, *, on_error: str = ON_ERROR_FAIL) -> DataFrame:
