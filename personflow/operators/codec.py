@@ -192,12 +192,18 @@ def parse_messages(messages: DataFrame, codec: RecordCodec, *, fail_on_invalid:
     neither valid nor the literal ``null`` stops the job.
     """
     meta = tuple(c for c in messages.columns if c != "value")
-    app = messages.sparkSession.sparkContext.applicationId
+    try:
+        app = messages.sparkSession.sparkContext.applicationId
+    except Exception:  # a remote (Spark Connect) session has no SparkContext
+        app = None
     key = (app, codec.label, codec.fields, meta, fail_on_invalid)
-    if key not in _STEPS_CACHE:
-        _STEPS_CACHE[key] = _parse_steps(codec, meta, fail_on_invalid)
+    steps = _STEPS_CACHE.get(key) if app is not None else None
+    if steps is None:
+        steps = _parse_steps(codec, meta, fail_on_invalid)
+        if app is not None:
+            _STEPS_CACHE[key] = steps
     df = messages
-    for columns in _STEPS_CACHE[key]:
+    for columns in steps:
         df = df.select(*columns)
     return df
 
