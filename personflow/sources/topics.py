@@ -214,6 +214,13 @@ def write_topic(
     return writer.start()
 
 
+def _partitions(df: DataFrame) -> int:
+    try:
+        return df.rdd.getNumPartitions()
+    except Exception:  # a remote (Spark Connect) session exposes no RDDs
+        return 0
+
+
 def spread_messages(messages: DataFrame, min_partitions: int | None) -> DataFrame:
     """Spread messages over at least ``min_partitions`` tasks before the
     CPU-heavy JSON parse, when the source yields fewer (one large file, few
@@ -227,7 +234,7 @@ def spread_messages(messages: DataFrame, min_partitions: int | None) -> DataFram
     """
     if not min_partitions:
         return messages
-    if not messages.isStreaming and messages.rdd.getNumPartitions() >= min_partitions:
+    if not messages.isStreaming and _partitions(messages) >= min_partitions:
         return messages
     keys = [c for c in ("topic_partition", "topic_offset") if c in messages.columns]
     if keys:

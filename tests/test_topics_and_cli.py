@@ -110,3 +110,16 @@ def test_cli_importer_bounded_batches(spark, scratch, tables_small):
     run(args, spark)
     person, _ = routed_file_topics(f"{scratch}/out", "person", "quarantine")
     assert read_topic(spark, person, streaming=False).count() > 0
+
+
+def test_spread_messages(spark, tables_small):
+    from personflow.sources.topics import spread_messages
+
+    messages = spark.read.parquet(f"{tables_small}/cms_messages.parquet")
+    spread = spread_messages(messages, 6)
+    assert spread.rdd.getNumPartitions() == 6
+    assert spread.count() == messages.count()
+    wide = messages.repartition(8)
+    assert spread_messages(wide, 4) is wide
+    values = spread_messages(messages.select("value"), 3)
+    assert values.rdd.getNumPartitions() == 3 and values.count() == messages.count()
