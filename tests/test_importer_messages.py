@@ -289,3 +289,14 @@ def test_stream_with_an_idle_input(spark, scratch):
 )
 def test_stream_jobs_match_sql(spark, tables_odd, job, sql):
     assert_same_rows(spark_rows(job(spark, tables_odd)), duckdb_rows(tables_odd, sql), job.__name__)
+
+
+def test_import_messages_modes(spark, tables_odd):
+    from personflow.plans.messages import import_messages
+
+    cms = spark.read.parquet(f"{tables_odd}/cms_messages.parquet")
+    analytics = spark.read.parquet(f"{tables_odd}/analytics_messages.parquet")
+    dropped = import_messages(cms, analytics, as_of=SAMPLE_AS_OF, on_error="drop")
+    assert_same_rows(spark_rows(dropped), expected_persons(tables_odd), "import_messages drop")
+    with pytest.raises(Exception, match="invalid"):
+        import_messages(cms, analytics, as_of=SAMPLE_AS_OF).count()
