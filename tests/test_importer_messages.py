@@ -300,3 +300,16 @@ def test_import_messages_modes(spark, tables_odd):
     assert_same_rows(spark_rows(dropped), expected_persons(tables_odd), "import_messages drop")
     with pytest.raises(Exception, match="invalid"):
         import_messages(cms, analytics, as_of=SAMPLE_AS_OF).count()
+
+
+def test_streaming_route_plan_parses_once_per_input_without_shuffle(spark, tables_small):
+    from personflow.plans.messages import route_messages
+
+    cms = read_messages(spark, FileTopic(f"{tables_small}/cms_messages.parquet"))
+    analytics = read_messages(spark, FileTopic(f"{tables_small}/analytics_messages.parquet"))
+    routed = route_messages(cms, analytics, as_of=SAMPLE_AS_OF)
+    assert routed.isStreaming
+    plan = routed._jdf.queryExecution().analyzed().toString()
+    assert plan.count("from_json") == 2
+    assert plan.count("json_tuple") == 2
+    assert "Repartition" not in plan
