@@ -90,3 +90,25 @@ def test_spark_cms_decoder_agrees_with_plain_decoder(spark, batch):
         if expected[0] == "skip":
             expected = ("skip", None)
         assert got[i] == expected, value
+
+
+record_text = st.one_of(st.none(), st.text(alphabet=st.characters(codec="utf-8", exclude_categories=["Cs"]), max_size=10))
+
+
+@SETTINGS
+@given(
+    records=st.lists(
+        st.tuples(st.integers(min_value=-(2**63), max_value=2**63 - 1), record_text, st.integers(min_value=-(2**31), max_value=2**31 - 1)),
+        min_size=1,
+        max_size=60,
+    )
+)
+def test_encode_then_decode_gives_records_back(spark, records):
+    from pyspark.sql import functions as F
+
+    from personflow.schemas import ANALYTICS_PERSON
+
+    df = spark.createDataFrame(records, ANALYTICS_PERSON)
+    messages = codec.encode_records(df).select(F.col("value").cast("binary").alias("value"))
+    back = codec.decode_messages(messages, codec.ANALYTICS_CODEC).collect()
+    assert sorted(map(tuple, back), key=repr) == sorted(records, key=repr)
