@@ -112,3 +112,22 @@ def test_encode_then_decode_gives_records_back(spark, records):
     messages = codec.encode_records(df).select(F.col("value").cast("binary").alias("value"))
     back = codec.decode_messages(messages, codec.ANALYTICS_CODEC).collect()
     assert sorted(map(tuple, back), key=repr) == sorted(records, key=repr)
+
+
+@SETTINGS
+@given(
+    records=st.lists(
+        st.tuples(record_text, record_text, record_text, st.one_of(st.none(), st.dates(min_value=dt.date(1, 1, 1), max_value=dt.date(9999, 12, 31)))),
+        min_size=1,
+        max_size=60,
+    )
+)
+def test_encode_then_decode_gives_cms_records_back(spark, records):
+    from pyspark.sql import functions as F
+
+    from personflow.schemas import CMS_PERSON
+
+    df = spark.createDataFrame(records, CMS_PERSON)
+    messages = codec.encode_cms(df).select(F.col("value").cast("binary").alias("value"))
+    back = codec.decode_messages(messages, codec.CMS_CODEC).collect()
+    assert sorted(map(tuple, back), key=repr) == sorted(records, key=repr)
