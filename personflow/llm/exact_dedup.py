@@ -30,9 +30,10 @@ def _groups(rows: DataFrame, salts: int) -> DataFrame:
         F.count("*").alias("members"), best
     )
     merged = salted.groupBy("digest", "content").agg(F.sum("members").alias("members"), F.min("best").alias("best"))
-    one_text = F.when(F.count("*") > 1, F.raise_error(F.lit("different texts share one SHA-256 digest")))
+    two_texts = F.raise_error(F.lit("different texts share one SHA-256 digest"))
     return merged.groupBy("digest").agg(
-        F.coalesce(one_text.cast("long"), F.max("members")).alias("group_size"), F.min("best").alias("best")
+        F.max("members").alias("group_size"),
+        F.when(F.count("*") == 1, F.min("best")).otherwise(two_texts).alias("best"),
     )
 
 
@@ -75,15 +76,15 @@ def drop_exact_duplicates(
     """The rows of ``docs`` that stay, one per different text, with their own
     columns. Null and empty texts, ties and null ids are treated as in
     ``exact_groups``; of fully repeated rows one stays."""
-    groups = _groups(_rows(docs, id_col, text_col), salts).select(
-        F.col("digest").alias("kept_digest"), F.col("best.id").alias("kept_id")
-    )
-    rows = _rows(docs, id_col, text_col, packed(docs).alias("doc")).select("id", "digest", "doc", "points")
-    # Kept rows are looked up by id, which spreads the copies of a text.
-    stay = F.col("id").eqNullSafe(F.col("kept_id")) & (F.col("digest") == F.col("kept_digest"))
+    groups = _groups(_rows(docs, id_col, text_col), salts).select("digest", F.xxhash64("best.id").alias("who"))
+    rows = _rows(docs, id_col, text_col, packed(docs).alias("doc")).select("id", "points", "digest", "doc")
+    # Kept rows are looked up by id, which spreads the copies of a text, and
+    # by its hash, which is never null. Should two ids share a hash, their rows
+    # hold the same text and one stays. The last step finds them together.
     return (
-        rows.join(groups, stay)
-        .groupBy("id", "digest")
+        rows.withColumn("who", F.xxhash64("id"))
+        .join(groups, ["who", "digest"])
+        .groupBy("who", "digest")
         .agg(F.max_by("doc", "points").alias("doc"))
         .select("doc.*")
     )
