@@ -4,8 +4,20 @@ settings and its full result."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from personflow.llm import byte_bpe, exact_dedup, mixing, quality_rules, simhash
+from personflow.llm import (
+    byte_bpe,
+    exact_dedup,
+    html_text,
+    language_id,
+    line_dedup,
+    mixing,
+    quality_model,
+    quality_rules,
+    simhash,
+    surrogates,
+)
 from personflow.llm.support import read
 
 
@@ -33,3 +45,40 @@ def mixed_words(spark: SparkSession, tables: str) -> DataFrame:
 def token_digests(spark: SparkSession, tables: str) -> DataFrame:
     """Token counts and digests of every encoded and decoded document."""
     return byte_bpe.encoded_digests(spark, read(spark, tables, "documents"))
+
+
+def main_texts(spark: SparkSession, tables: str) -> DataFrame:
+    """The article of every web page."""
+    pages = read(spark, tables, "pages").select("page_id", "url", "html")
+    return html_text.extract_text(pages).select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def document_languages(spark: SparkSession, tables: str) -> DataFrame:
+    """The language of every document, learned from three quarters of them;
+    the quarter that is held out shows how well it works."""
+    docs = read(spark, tables, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    trees = language_id.learn_languages(docs.where(~held_out), "text", "lang")
+    rows = docs.select("doc_id", held_out.alias("held_out"), "text")
+    return language_id.identify_languages(rows, trees).select("doc_id", "held_out", "lang_pred", "score")
+
+
+def depersonalised_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """All documents with surrogates for personal data and secrets. The key
+    comes from the session's setting ``spark.personflow.surrogateKey``; whoever
+    has it can tell whether a known value stands behind a surrogate."""
+    key = spark.conf.get("spark.personflow.surrogateKey", "sample tables")
+    docs = read(spark, tables, "documents").select("doc_id", "text")
+    return surrogates.replace_personal_data(docs, key.encode())
+
+
+def documents_without_repeats(spark: SparkSession, tables: str) -> DataFrame:
+    """All documents without the passages that an earlier one has."""
+    return line_dedup.drop_repeated_lines(read(spark, tables, "documents").select("doc_id", "text"))
+
+
+def quality_scores(spark: SparkSession, tables: str) -> DataFrame:
+    """The quality of every document, learned from the labelled ones."""
+    docs = read(spark, tables, "documents").select("doc_id", "text", "lang", "source")
+    model = quality_model.train_quality_model(docs, read(spark, tables, "labels"))
+    return quality_model.score_quality(docs, model).drop("text", "lang", "source")

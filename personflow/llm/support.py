@@ -35,12 +35,9 @@ def saved(df: DataFrame, label: str) -> DataFrame:
 
 def join_small(df: DataFrame, small: DataFrame, on: Column, how: str = "inner") -> DataFrame:
     """Join with a stored table that is usually small. It is broadcast when
-    its strings and numbers measure under ``BROADCAST_BYTES``; otherwise
-    Spark shuffles both sides and splits hot keys."""
-    width = F.lit(16 * len(small.columns))
-    for name, kind in small.dtypes:
-        if kind == "string":
-            width = width + F.coalesce(F.octet_length(F.col(name)), F.lit(0))
+    its rows measure under ``BROADCAST_BYTES``; otherwise Spark shuffles both
+    sides and splits hot keys."""
+    width = F.octet_length(F.to_json(F.struct("*"))) + 16 * len(small.columns)
     size = small.agg(F.sum(width.cast("long"))).first()[0] or 0
     return df.join(F.broadcast(small) if size <= BROADCAST_BYTES else small, on, how)
 
