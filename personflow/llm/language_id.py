@@ -40,11 +40,13 @@ def byte_grams(text: str, length: int = LONGEST) -> np.ndarray:
 class ContextTrees:
     """Costs in bits, one column per language. ``grams[k]`` are the known
     sequences of k+1 bytes in order, ``costs[k]`` the price of their last byte
-    after the others, and ``escapes[k]`` that of leaving them as a context."""
+    after the others; ``contexts[k]`` are the known contexts of k bytes, and
+    ``escapes[k]`` the price of leaving them for a shorter one."""
 
     languages: list[str]
     grams: list[np.ndarray]
     costs: list[np.ndarray]
+    contexts: list[np.ndarray]
     escapes: list[np.ndarray]
 
     def code_lengths(self, text: str) -> np.ndarray:
@@ -58,13 +60,12 @@ class ContextTrees:
             left = left[~known]
             if not len(left):
                 return total
-            if k:
-                # No language knows the sequence: each leaves its context.
-                contexts = left >> np.uint32(8)
-                at = np.minimum(np.searchsorted(self.grams[k - 1], contexts), len(self.grams[k - 1]) - 1)
-                seen = self.grams[k - 1][at] == contexts
-                total += self.escapes[k - 1][at[seen]].sum(axis=0, dtype=np.float64)
-                left = left & np.uint32((1 << 8 * k) - 1)
+            # No language knows the sequence: each leaves its context.
+            contexts = left >> np.uint32(8)
+            at = np.minimum(np.searchsorted(self.contexts[k], contexts), len(self.contexts[k]) - 1)
+            seen = self.contexts[k][at] == contexts
+            total += self.escapes[k][at[seen]].sum(axis=0, dtype=np.float64)
+            left = left & np.uint32((1 << 8 * k) - 1) if k else left
         return total + 8.0 * len(left)
 
     def predict(self, text: str) -> tuple[str, float]:
@@ -84,6 +85,8 @@ def _lookup(known: np.ndarray, wanted: np.ndarray, values: np.ndarray, missing:
 def grow_trees(counts: dict[str, tuple[np.ndarray, np.ndarray]]) -> ContextTrees:
     """Freeze the trees from each language's longest sequences and counts."""
     languages = sorted(counts)
+    if not languages:
+        return ContextTrees([], [], [], [], [])
     per_length = []
     for k in range(LONGEST):
         keep = np.uint32((1 << 8 * (k + 1)) - 1) if k < LONGEST - 1 else np.uint32(0xFFFFFFFF)
@@ -94,23 +97,23 @@ def grow_trees(counts: dict[str, tuple[np.ndarray, np.ndarray]]) -> ContextTrees
         per_length.append(rows)
     grams = [np.unique(np.concatenate([rows[x][0] for x in languages])) for rows in per_length]
     costs = [np.empty((len(g), len(languages)), dtype=np.float32) for g in grams]
-    escapes = [np.zeros((len(g), len(languages)), dtype=np.float32) for g in grams]
+    contexts = [np.unique(g >> np.uint32(8)) for g in grams]
+    escapes = [np.zeros((len(c), len(languages)), dtype=np.float32) for c in contexts]
     for column, language in enumerate(languages):
         shorter: np.ndarray | float = 8.0  # a byte that was never seen at all
         for k in range(LONGEST):
             own, seen = per_length[k][language]
-            contexts, place = np.unique(own >> np.uint32(8), return_inverse=True)
+            left, place = np.unique(own >> np.uint32(8), return_inverse=True)
             total, kinds = np.bincount(place, weights=seen), np.bincount(place)
             escape = np.log2((total + kinds) / kinds)
             found = _lookup(own, grams[k], np.log2((total + kinds)[place] / seen), np.nan)
             if k:
                 suffix = grams[k] & np.uint32((1 << 8 * k) - 1)
                 shorter = costs[k - 1][np.searchsorted(grams[k - 1], suffix), column]
-            leave = _lookup(contexts, grams[k] >> np.uint32(8), escape, 0.0)
+            leave = _lookup(left, grams[k] >> np.uint32(8), escape, 0.0)
             costs[k][:, column] = np.where(np.isnan(found), leave + shorter, found)
-            if k:
-                escapes[k - 1][:, column] = _lookup(contexts, grams[k - 1], escape, 0.0)
-    return ContextTrees(languages, grams, costs, escapes)
+            escapes[k][:, column] = _lookup(left, contexts[k], escape, 0.0)
+    return ContextTrees(languages, grams, costs, contexts, escapes)
 
 
 def learn_languages(labelled: DataFrame, text_col: str, lang_col: str, learn_bytes: int = LEARN_BYTES) -> ContextTrees:
