@@ -26,23 +26,23 @@ CMS_MESSAGES = "cms_messages"
 ANALYTICS_MESSAGES = "analytics_messages"
 
 
-def _messages(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    # A topic table may be a single file with few row groups; spread it over
-    # the cluster's cores before parsing.
+def topic_messages(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """A topic's messages. Its table may be a single file with few row
+    groups; it is spread over the cluster's cores before parsing."""
     return spread_messages(read_table(spark, tables_dir, name), spark.sparkContext.defaultParallelism)
 
 
 def decoded_cms_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid cms_person messages as typed CMS records, keyed by partition
     and offset."""
-    decoded = decode_cms(_messages(spark, tables_dir, CMS_MESSAGES), on_error=ON_ERROR_DROP)
+    decoded = decode_cms(topic_messages(spark, tables_dir, CMS_MESSAGES), on_error=ON_ERROR_DROP)
     return decoded.select("topic_partition", "topic_offset", "id", "firstName", "lastName", "birthDay")
 
 
 def decoded_analytics_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid analytics_person messages as typed analytics records, keyed by
     partition and offset."""
-    decoded = decode_analytics(_messages(spark, tables_dir, ANALYTICS_MESSAGES), on_error=ON_ERROR_DROP)
+    decoded = decode_analytics(topic_messages(spark, tables_dir, ANALYTICS_MESSAGES), on_error=ON_ERROR_DROP)
     return decoded.select("topic_partition", "topic_offset", "id", "fullName", "age")
 
 
@@ -52,7 +52,7 @@ def invalid_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     in a folder under the shared checkpoint folder; the listing is read
     from there."""
     rejected = quarantine_messages(
-        _messages(spark, tables_dir, CMS_MESSAGES), _messages(spark, tables_dir, ANALYTICS_MESSAGES)
+        topic_messages(spark, tables_dir, CMS_MESSAGES), topic_messages(spark, tables_dir, ANALYTICS_MESSAGES)
     )
     side_output = f"{new_run_folder(spark, 'quarantine')}/rejects"
     rejected.write.mode("errorifexists").parquet(side_output)

@@ -94,7 +94,9 @@ def _location(meta: tuple[str, ...]) -> Column:
     return F.concat(F.lit(""), *parts) if parts else F.lit("")
 
 
-def _parse_steps(codec: RecordCodec, meta: tuple[str, ...], fail_on_invalid: bool) -> list[list]:
+def _parse_steps(
+    codec: RecordCodec, meta: tuple[str, ...], fail_on_invalid: bool, ignore_unknown_keys: bool
+) -> list[list]:
     """The projections of :func:`parse_messages`, in order. They name
     columns only, so they serve any message DataFrame with these columns."""
     text = F.col("value").cast("string")
@@ -153,6 +155,8 @@ def _parse_steps(codec: RecordCodec, meta: tuple[str, ...], fail_on_invalid: boo
     fast = F.col("_fast")
     known = F.array(*[F.lit(f) for f in codec.fields])
     keys_known = fast | (F.size(F.array_except(F.json_object_keys(text), known)) == F.lit(0))
+    if ignore_unknown_keys:
+        keys_known = F.lit(True)
     single_object = fast | text.rlike(J.single_object_pattern())
     any_fault = F.col(f"_bad_{codec.fields[0]}")
     for f in codec.fields[1:]:
@@ -183,23 +187,26 @@ def _parse_steps(codec: RecordCodec, meta: tuple[str, ...], fail_on_invalid: boo
 _STEPS_CACHE: dict[tuple, list[list]] = {}
 
 
-def parse_messages(messages: DataFrame, codec: RecordCodec, *, fail_on_invalid: bool = False) -> DataFrame:
+def parse_messages(
+    messages: DataFrame, codec: RecordCodec, *, fail_on_invalid: bool = False, ignore_unknown_keys: bool = False
+) -> DataFrame:
     """Every message with its ``problem`` and typed fields.
 
     Columns other than ``value`` are kept (partition, offset and time when
     the topic supplies them), ``value`` is kept for side outputs, and the
     record fields follow. With ``fail_on_invalid`` the first message that is
-    neither valid nor the literal ``null`` stops the job.
+    neither valid nor the literal ``null`` stops the job. With
+    ``ignore_unknown_keys`` keys outside the schema are no problem.
     """
     meta = tuple(c for c in messages.columns if c != "value")
     try:
         app = messages.sparkSession.sparkContext.applicationId
     except Exception:  # a remote (Spark Connect) session has no SparkContext
         app = None
-    key = (app, codec.label, codec.fields, meta, fail_on_invalid)
+    key = (app, codec.label, codec.fields, meta, fail_on_invalid, ignore_unknown_keys)
     steps = _STEPS_CACHE.get(key) if app is not None else None
     if steps is None:
-        steps = _parse_steps(codec, meta, fail_on_invalid)
+        steps = _parse_steps(codec, meta, fail_on_invalid, ignore_unknown_keys)
         if app is not None:
             _STEPS_CACHE[key] = steps
     df = messages

@@ -84,7 +84,7 @@ def normalize_cms(
     padding included), the birthday replaced by the age in completed years.
     A null birthday is invalid: ``on_error="fail"`` stops the job,
     ``"drop"`` leaves the row out."""
-    return select_valid(cms, cms_person_columns(as_of), cms_problem(), on_error=on_error, what="CMS record")
+    return select_valid(cms, cms_person_columns(as_of), cms_problem(), on_error=on_error, what="CMS record (birthDay)")
 
 
 def normalize_analytics(
@@ -104,7 +104,7 @@ def normalize_analytics(
         analytics_person_columns(),
         analytics_problem(strict_names=strict_names),
         on_error=on_error,
-        what="analytics record",
+        what="analytics record (fullName)",
     )
 
 

@@ -195,8 +195,11 @@ def test_stream_equals_batch(spark, tables_odd):
 
 
 def test_read_and_write_topic_jobs_keep_every_message(spark, tables_small):
-    read = Counter(None if r.value is None else bytes(r.value) for r in streams.streamed_cms_topic(spark, tables_small).collect())
-    want = Counter(None if v is None else bytes(v) for v in pq.read_table(f"{tables_small}/cms_messages.parquet").column("value").to_pylist())
+    read = Counter(None if r.value is None else bytes(r.value) for r in streams.streamed_topic_values(spark, tables_small).collect())
+    want = Counter()
+    for name in ("cms_messages", "analytics_messages"):
+        values = pq.read_table(f"{tables_small}/{name}.parquet").column("value").to_pylist()
+        want.update(None if v is None else bytes(v) for v in values)
     assert read == want
     written = Counter(None if r.value is None else bytes(r.value) for r in streams.republished_analytics_topic(spark, tables_small).collect())
     want = Counter(None if v is None else bytes(v) for v in pq.read_table(f"{tables_small}/analytics_messages.parquet").column("value").to_pylist())
@@ -282,7 +285,7 @@ def test_stream_with_an_idle_input(spark, scratch):
 @pytest.mark.parametrize(
     "job,sql",
     [
-        (streams.streamed_cms_topic, streams.CMS_TOPIC_VALUES_SQL),
+        (streams.streamed_topic_values, streams.TOPIC_VALUES_SQL),
         (streams.republished_analytics_topic, streams.ANALYTICS_TOPIC_VALUES_SQL),
         (streams.streamed_adult_persons, records.ADULT_PERSONS_SQL),
     ],
