@@ -121,10 +121,15 @@ def _in_order(root: Element) -> list[Element]:
 def _prune(nodes: list[Element]) -> None:
     """Take out what is beside the article. An element named like an aside
     stays when it holds the article itself; so does an article's header."""
-    holds_main = set()
+    beside = set()
     for node in nodes:
-        if (node.tag in MAIN or node.tag == "h1") and not node.aside:
-            up = node.parent
+        if node.parent is not None and node.tag != "body" and (node.aside or id(node.parent) in beside):
+            beside.add(id(node))
+    holds_main = set()
+    # Only a page whose every article lies in such an element needs one kept.
+    if all(id(node) in beside for node in nodes if node.tag in MAIN):
+        for node in nodes:
+            up = node.parent if (node.tag in MAIN or node.tag == "h1") and not node.aside else None
             while up is not None and id(up) not in holds_main:
                 holds_main.add(id(up))
                 up = up.parent

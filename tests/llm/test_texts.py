@@ -87,6 +87,12 @@ def test_main_text_of_a_page():
         ("<div>" * 5000 + "deep", "deep"),
         ("<p class='a>b'>quoted", "quoted"),
         ("<article><header><h1>Title</h1></header><p>Body text.</p></article>", "Title\nBody text."),
+        ("<div class='with sidebar'><article><p>Body text.</p></article></div>", "Body text."),
+        (
+            "<div class='banner'><h1>Site</h1></div><main><h1>Title</h1><p>Body text.</p></main>"
+            "<section id='comments'><article><p>A reader's long answer to the text above.</p></article></section>",
+            "Title\nBody text.",
+        ),
     ],
 )
 def test_odd_pages(page, text):
