@@ -3,7 +3,9 @@
 Every detected value gets a made-up one that depends on a secret key and the
 value alone, so that it stays the same person, card or address throughout the
 corpus. It keeps what the text around it relies on: length, separators and
-letter case, the gender and script of a name, the check digit of a card.
+letter case, the gender and script of a name, the check digits of a card or
+bank account. Once a text has named a person, a bare surname or given name
+further on gets the same surrogate.
 Different values keep different surrogates: values that would share one, or
 get one that the corpus really contains, draw again until none is left.
 """
@@ -13,6 +15,7 @@ from __future__ import annotations
 import hashlib
 import re
 import unicodedata
+from bisect import bisect
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -51,8 +54,10 @@ GIVEN_NAMES = {
     "Antoine José Carlos Javier Miguel Иван Сергей Дмитрий Алексей".split(),
 }
 GENDER = {name: gender for names in (TITLES, GIVEN_NAMES) for gender, words in names.items() for name in words}
-_CAPITAL = r"[A-ZÀ-ÖØ-ÞА-ЯЁ][\w'’-]*\w"
+# A capitalised word, with inner hyphens and apostrophes but without a possessive ending.
+_CAPITAL = r"[A-ZÀ-ÖØ-ÞА-ЯЁ](?:\w|['’-](?![sS]\b)(?=\w))+"
 NAME = re.compile(rf"({_CAPITAL})(?: ({_CAPITAL}))?")
+MENTION = re.compile(rf"(?<!\w){_CAPITAL}")
 BEFORE_CAPITAL = re.compile(r"([A-ZÀ-ÖØ-ÞА-ЯЁ][\w'’-]*)\.? (?=[A-ZÀ-ÖØ-ÞА-ЯЁ])")
 TITLE_WORDS = frozenset(word for words in TITLES.values() for word in words)
 
@@ -67,23 +72,36 @@ ENDINGS = {
 }
 
 
-def _names(text: str) -> list[tuple[int, int, str]]:
-    """Names after a form of address, and common given names with a surname."""
-    found = []
+def _people(text: str) -> dict[str, str]:
+    """The names after a form of address, and common given names with a
+    surname; each with its kind, which tells the gender of a given name."""
+    people: dict[str, str] = {}
+    told: dict[int, str] = {}  # gender by an earlier title, as in "Frau Dr.", at the place of the next
     for match in BEFORE_CAPITAL.finditer(text):
-        word = match[1]
-        gender = GENDER.get(word) or GENDER.get(word.title())
-        if gender is None or (match.start() and text[match.start() - 1].isalnum()):
+        word = match[1] if match[1] in GENDER else match[1].title()
+        name = NAME.match(text, match.end())
+        if word not in GENDER or name is None or (match.start() and text[match.start() - 1].isalnum()):
+            continue
+        gender = told.get(match.start(), GENDER[word])
+        if name[1].title() in TITLE_WORDS:
+            told[match.end()] = gender
             continue
         if word not in TITLE_WORDS:
-            if surname := NAME.match(text, match.end()):
-                found += [(*match.span(1), f"given {gender}"), (*surname.span(1), "surname")]
-        elif name := NAME.match(text, match.end()):
-            if name[2]:
-                found += [(*name.span(1), f"given {gender}"), (*name.span(2), "surname")]
-            else:
-                found.append((*name.span(1), "surname"))
-    return found
+            named = [(match[1], f"given {gender}"), (name[1], "surname")]
+        elif name[2]:
+            named = [(name[1], f"given {GENDER.get(name[1].title(), gender)}"), (name[2], "surname")]
+        else:
+            named = [(name[1], "surname")]
+        for who, kind in named:
+            if people.get(who, "given x") == "given x":
+                people[who] = kind
+    return people
+
+
+def _names(text: str) -> list[tuple[int, int, str]]:
+    """Every mention of the people whom a text names."""
+    people = _people(text)
+    return [(*m.span(), people[m[0]]) for m in MENTION.finditer(text) if m[0] in people] if people else []
 
 
 def find_entities(text: str) -> list[tuple[int, int, str]]:
@@ -98,12 +116,12 @@ def find_entities(text: str) -> list[tuple[int, int, str]]:
         for kind, pattern in NUMBERS.items():
             found += [(*m.span(), kind) for m in pattern.finditer(text)]
     found += _names(text)
-    kept, spans = [], []
-    for start, end, kind in found:
-        if all(end <= a or b <= start for a, b in spans):
-            spans.append((start, end))
-            kept.append((start, end, kind))
-    return sorted(kept)
+    kept: list[tuple[int, int, str]] = []
+    for entity in found:
+        at = bisect(kept, entity)
+        if (not at or kept[at - 1][1] <= entity[0]) and (at == len(kept) or entity[1] <= kept[at][0]):
+            kept.insert(at, entity)
+    return kept
 
 
 def identity(kind: str, value: str) -> str:
@@ -120,6 +138,11 @@ def _luhn_sum(digits: str) -> int:
     return sum(d - 9 if d > 9 else d for d in doubled) % 10
 
 
+def _iban_remainder(iban: str) -> int:
+    """1 for a valid account number: letters count as 10 to 35."""
+    return int("".join(str(int(c, 36)) for c in iban[4:] + iban[:4])) % 97
+
+
 def surrogate(key: bytes, kind: str, who: str, attempt: int = 0) -> str:
     """The ``attempt``-th made-up identity for an identity."""
     draw = hashlib.shake_256(b"\0".join([key, kind.encode(), who.encode("utf-8", "surrogatepass"), b"%d" % attempt]))
@@ -156,6 +179,8 @@ def surrogate(key: bytes, kind: str, who: str, attempt: int = 0) -> str:
     made = who[:fixed] + "".join(like(i, c) for i, c in enumerate(who[fixed:]))
     if kind == "card" and _luhn_sum(who) == 0:
         made = made[:-1] + str(-_luhn_sum(made[:-1] + "0") % 10)
+    if kind == "iban" and _iban_remainder(who) == 1:
+        made = f"{made[:2]}{98 - _iban_remainder(made[:2] + '00' + made[4:]):02d}{made[4:]}"
     return made
 
 
