@@ -44,7 +44,7 @@ SIBLINGS = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr",)
 LISTS = frozenset("ul ol dl table menu".split())
 # Words of a class, id or role by which a page names what is not its article.
 ASIDE_NAME = re.compile(
-    r"(?<![a-z0-9])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|cookies?|consent|disqus|footer|login|masthead|menu|modal"
+    r"(?<![a-z0-9])(?:ads?|advert\w*|alerts?|banner|breadcrumbs?|comments?|cookies?|consent|disqus|footer|login|masthead|menu|modal"
     r"|nav|navbar|navigation|newsletter|notices?|overlay|pagination|popup|promo|promotion|related|replies|search|share"
     r"|sharing|sidebar|signup|social|sponsor|sponsored|subscribe|toolbar|widget|complementary|contentinfo)(?![a-z0-9])"
 )

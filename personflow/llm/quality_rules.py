@@ -23,6 +23,10 @@ MAX_REPEATED_PERCENT = 30
 # Share of a group that an estimate rests on, and rounds of re-estimation.
 CORE_SHARE = 0.75
 ROUNDS = 3
+# The core of a normal group scatters less than the group. Its covariances
+# times this estimate those of the whole: CORE_SHARE over the chi-square
+# probability, with two more degrees of freedom, of the core's edge.
+CORE_WIDENING = 1.486
 # Squared distance that one normal document in 100,000 exceeds (chi-square
 # distribution, four degrees of freedom).
 MAX_DISTANCE = 28.5
@@ -161,7 +165,7 @@ def normal_text(vectors: DataFrame, names: list[str], rounds: int = ROUNDS) -> D
         for i, a in enumerate(names):
             for b in names[: i + 1]:
                 floor = F.lit(LEAST_SPREAD[a] ** 2 if a == b else 0.0)
-                spread.append((F.covar_pop(b, a) + floor).alias(f"c_{b}_{a}"))
+                spread.append((CORE_WIDENING * F.covar_pop(b, a) + floor).alias(f"c_{b}_{a}"))
         centre = [F.avg(a).alias(f"m_{a}") for a in names]
         estimate = saved(_with_factor(core.groupBy("lang", "source").agg(*centre, *spread), names), "text-spread")
     return estimate
