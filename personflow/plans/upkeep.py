@@ -1,11 +1,12 @@
 """Looking after a running import: accounting for every message, recovering
-people from the quarantine, and removing redelivered messages."""
+people from the quarantine, removing redelivered messages, finding late ones,
+and keeping the latest state of every person."""
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from personflow.functions import utc_date
@@ -20,6 +21,12 @@ from personflow.operators.codec import ANALYTICS_CODEC, CMS_CODEC, SKIP, UNKNOWN
 
 OUTCOMES = ("imported", "under_age", "quarantined", "skipped")
 
+# The analytics feed sends this id for everyone it does not know.
+ANONYMOUS_ID = "0"
+
+# Offsets of a partition that one task orders at a time.
+OFFSET_BLOCK = 1_000_000
+
 
 def _conversions(as_of: Column | dt.date | str | None) -> dict[RecordCodec, tuple[Column, list[Column]]]:
     """Each feed's conversion problem and person columns."""
@@ -93,3 +100,53 @@ def drop_redelivered(messages: DataFrame) -> DataFrame:
     combined in each task first, so only different messages are shuffled."""
     once = messages.groupBy("topic_partition", "produced_at", "value").agg(F.min("topic_offset").alias("topic_offset"))
     return once.select("topic_partition", "topic_offset", "produced_at", "value")
+
+
+def late_messages(messages: DataFrame, *, block: int = OFFSET_BLOCK) -> DataFrame:
+    """Messages produced before one with a lower offset of their partition,
+    with ``delay_seconds``: how far they lie behind the newest of those.
+
+    A watermark at least as long as the largest delay loses none of them. A
+    partition may hold most of a topic, so it is ordered in blocks of
+    offsets; only the newest time of each block is carried to the next."""
+    placed = messages.select(
+        "topic_partition", "topic_offset", "produced_at", F.floor(F.col("topic_offset") / block).alias("block")
+    )
+    earlier_blocks = Window.partitionBy("topic_partition").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    carried = (
+        placed.groupBy("topic_partition", "block")
+        .agg(F.max("produced_at").alias("newest"))
+        .select("topic_partition", "block", F.max("newest").over(earlier_blocks).alias("carried"))
+    )
+    same_block = Window.partitionBy("topic_partition", "block").orderBy("topic_offset")
+    newest = F.greatest("carried", F.max("produced_at").over(same_block.rangeBetween(Window.unboundedPreceding, -1)))
+    delay = (F.unix_micros(newest) - F.unix_micros("produced_at")) / F.lit(1e6)
+    return (
+        placed.join(carried, ["topic_partition", "block"])
+        .select("topic_partition", "topic_offset", "produced_at", delay.alias("delay_seconds"))
+        .where("delay_seconds > 0")
+    )
+
+
+def latest_persons(
+    cms_messages: DataFrame,
+    analytics_messages: DataFrame,
+    *,
+    as_of: Column | dt.date | str | None = None,
+    min_age: int = ADULT_AGE,
+) -> DataFrame:
+    """One row per id that the importer publishes: the person as last sent.
+
+    The time of production decides, then topic, partition and offset. People
+    without an id and anonymous visitors cannot be told apart and are left
+    out, which also spares the shuffle its one large group."""
+    published = None
+    inputs = {CMS_CODEC: cms_messages, ANALYTICS_CODEC: analytics_messages}
+    for codec, (problem, person) in _conversions(as_of).items():
+        valid = parse_messages(inputs[codec], codec).where(F.col("problem").isNull() & problem.isNull())
+        rows = valid.select("produced_at", F.lit(codec.topic).alias("topic"), "topic_partition", "topic_offset", *person)
+        published = rows if published is None else published.unionByName(rows)
+    known = published.where((F.col("age") >= min_age) & (F.col("id") != ANONYMOUS_ID))
+    sent = ("produced_at", "topic", "topic_partition", "topic_offset", "firstName", "lastName", "age")
+    last = known.groupBy("id").agg(F.max(F.struct(*sent)).alias("last"))
+    return last.select("id", "last.firstName", "last.lastName", "last.age")

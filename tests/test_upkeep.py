@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from personflow.catalog import messages, streams, upkeep
-from personflow.plans.upkeep import drop_redelivered
+from personflow.plans.upkeep import drop_redelivered, late_messages
 from tests.helpers import assert_same_rows, duckdb_rows, spark_rows
 
 
@@ -28,6 +28,45 @@ def test_removing_redelivered_messages_twice_changes_nothing(spark):
         assert sorted((row.topic_partition, row.topic_offset) for row in result.collect()) == expected
 
 
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_late_messages_match_sql(spark, data_root, folder):
+    tables = f"{data_root}/{folder}"
+    found = spark_rows(upkeep.delayed_messages(spark, tables))
+    assert found
+    assert_same_rows(found, duckdb_rows(tables, upkeep.DELAYED_MESSAGES_SQL), folder)
+
+
+def test_late_messages_do_not_depend_on_the_block_size(spark, tables_small):
+    topic = messages.read_table(spark, tables_small, "cms_messages")
+    assert_same_rows(spark_rows(late_messages(topic, block=7)), spark_rows(late_messages(topic)))
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_current_persons_are_the_last_ones_published(spark, data_root, folder):
+    tables = f"{data_root}/{folder}"
+    found = spark_rows(upkeep.current_persons(spark, tables))
+    published = spark_rows(messages.imported_topic_persons(spark, tables))
+    assert not found.keys() - published.keys()
+    assert sorted(row[0] for row in found.elements()) == sorted({row[0] for row in published} - {None, "0"})
+
+
+def test_the_time_of_production_decides_which_person_is_current(spark, tmp_path):
+    # Made up for the test: one person under three names, and an anonymous visitor.
+    cms = [(0, 0, 30, '{"id":"7","firstName":"New","lastName":"B","birthDay":"1990-01-01"}')]
+    analytics = [
+        (0, 5, 20, '{"id":7,"fullName":"Middle B","age":30}'),
+        (1, 9, 10, '{"id":7,"fullName":"Old B","age":30}'),
+        (1, 10, 40, '{"id":7,"fullName":"Minor B","age":3}'),
+        (1, 11, 50, '{"id":0,"fullName":"A B","age":30}'),
+    ]
+    for name, rows in (("cms_messages", cms), ("analytics_messages", analytics)):
+        frame = spark.createDataFrame(rows, "topic_partition int, topic_offset bigint, s bigint, v string")
+        frame.select(
+            "topic_partition", "topic_offset", F.timestamp_seconds("s").alias("produced_at"), F.col("v").cast("binary").alias("value")
+        ).write.parquet(f"{tmp_path}/{name}.parquet")
+    assert [tuple(row) for row in upkeep.current_persons(spark, str(tmp_path)).collect()] == [("7", "New", "B", 36)]
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_every_message_has_one_outcome(spark, data_root, folder):
     tables = f"{data_root}/{folder}"
