@@ -1,9 +1,10 @@
-"""Removing passages that repeat across a corpus, by three-line windows.
+"""Removing passages that repeat across a corpus, by windows of lines.
 
-Every three consecutive lines of a document form a window, so that windows
-overlap. The first place of each window in the corpus stays; at all later
-places the lines that the window covers are removed, overlapping ones as one
-stretch. A single common line, such as a heading, is not enough to be removed.
+Every three consecutive lines of a document form a window, and so do one or
+two lines that hold over 50 words; windows overlap. The first place of each
+window in the corpus stays; at all later places the lines that the window
+covers are removed, overlapping ones as one stretch. A single short line, such
+as a heading, is not enough to be removed.
 """
 
 from __future__ import annotations
@@ -14,6 +15,8 @@ from pyspark.sql import functions as F
 from personflow.llm.support import SPACE, join_small, let, packed, saved, whole_text
 
 WINDOW_LINES = 3
+# Fewer lines form a window when they hold more words than this.
+PASSAGE_WORDS = 50
 
 
 def _lines(text: Column) -> Column:
@@ -26,28 +29,50 @@ def _windows(text: Column, size: int) -> Column:
     without a word are passed over."""
 
     def of_lines(lines: Column) -> Column:
-        starts = F.sequence(F.lit(1), F.size(lines) - (size - 1))
-
-        def window(i: Column) -> Column:
-            part = F.slice(lines, i, size)
-            texts = F.transform(part, lambda x: x["line"])
-            return F.struct(
-                F.xxhash64(texts).alias("h1"),
-                F.xxhash64(F.lit(size), F.reverse(texts)).alias("h2"),
-                part[0]["at"].alias("first"),
-                part[size - 1]["at"].alias("last"),
-            )
+        def of_size(n: int) -> Column:
+            def window(i: Column) -> Column:
+                part = F.slice(lines, i, n)
+                texts = F.transform(part, lambda x: x["line"])
+                return F.struct(
+                    F.xxhash64(texts).alias("h1"),
+                    F.xxhash64(F.lit(n), F.reverse(texts)).alias("h2"),
+                    part[0]["at"].alias("first"),
+                    part[n - 1]["at"].alias("last"),
+                )
+
+            def is_passage(i: Column) -> Column:
+                return sum((F.get(lines, i - 1 + k)["words"] for k in range(n)), F.lit(0)) > PASSAGE_WORDS
+
+            starts = F.sequence(F.lit(1), F.size(lines) - (n - 1))
+            windows = F.transform(starts if n == size else F.filter(starts, is_passage), window)
+            return F.when(F.size(lines) < n, none).otherwise(windows)
 
         none = F.array().cast("array<struct<h1:bigint,h2:bigint,first:int,last:int>>")
-        return F.when(F.size(lines) < size, none).otherwise(F.transform(starts, window))
+        return F.concat(*[of_size(n) for n in range(1, size + 1)])
 
-    numbered = F.transform(_lines(text), lambda x, i: F.struct(F.trim(F.regexp_replace(x, SPACE, " ")).alias("line"), i.alias("at")))
-    return let(F.filter(numbered, lambda x: x["line"] != ""), of_lines)
+    def counted(line: Column, i: Column) -> Column:
+        words = F.length(line) - F.length(F.replace(line, F.lit(" "), F.lit(""))) + 1
+        return F.struct(line.alias("line"), i.alias("at"), words.alias("words"))
+
+    squeezed = F.transform(_lines(text), lambda x: F.trim(F.regexp_replace(x, SPACE, " ")))
+    return let(F.filter(F.transform(squeezed, counted), lambda x: x["line"] != ""), of_lines)
+
+
+def _stretches(spans: Column) -> Column:
+    """The same lines as stretches that neither overlap nor touch."""
+
+    def of_lines(lines: Column) -> Column:
+        def edges(step: int) -> Column:
+            return F.filter(lines, lambda x, i: F.coalesce(F.get(lines, i + step) != x + step, F.lit(True)))
+
+        return F.zip_with(edges(-1), edges(1), lambda a, b: F.struct(a.alias("first"), b.alias("last")))
+
+    return let(F.array_sort(F.array_distinct(F.flatten(F.transform(spans, lambda s: F.sequence(s["first"], s["last"]))))), of_lines)
 
 
 def repeated_lines(docs: DataFrame, id_col: str, text_col: str, size: int = WINDOW_LINES) -> DataFrame:
     """For every document with later places of windows: its ``id`` and the
-    ``spans`` of line numbers, from 0, that those places cover."""
+    ``spans`` of line numbers, from 0, that those places cover together."""
     rows = docs.select(F.col(f"`{id_col}`").alias("id"), F.inline(_windows(whole_text(F.col(f"`{text_col}`")), size)))
     windows = saved(rows, "line-windows")
     # One row per window and part of the corpus first, so that a window found
@@ -61,7 +86,7 @@ def repeated_lines(docs: DataFrame, id_col: str, text_col: str, size: int = WIND
     later = join_small(windows, repeated, (F.col("h1") == F.col("r1")) & (F.col("h2") == F.col("r2"))).where(
         ~(F.col("id").eqNullSafe(F.col("place.id")) & (F.col("first") == F.col("place.first")))
     )
-    return later.groupBy("id").agg(F.collect_set(F.struct("first", "last")).alias("spans"))
+    return later.groupBy("id").agg(_stretches(F.collect_set(F.struct("first", "last"))).alias("spans"))
 
 
 def drop_repeated_lines(
@@ -71,8 +96,8 @@ def drop_repeated_lines(
     n_lines and n_removed, which replace columns of these names.
 
     Earlier means a smaller id, then an earlier line; a null id comes first.
-    Null texts stay null, texts of fewer than three lines with words stay as
-    they are, and rows that repeat an id are treated as one document. Lines
+    Null texts stay null, texts of fewer than three lines and at most 50 words
+    stay as they are, and rows that repeat an id are treated as one document. Lines
     without words go only between removed ones. An empty table gives an empty
     result."""
     spans = saved(repeated_lines(docs, id_col, text_col, size), "covered-lines").withColumnRenamed("id", "of_id")
@@ -80,7 +105,7 @@ def drop_repeated_lines(
     rows = docs.select(packed(docs).alias("doc"), F.col(f"`{id_col}`").alias("id"), text.alias("body"))
     found = join_small(rows, spans, F.col("id").eqNullSafe(F.col("of_id")), "left")
 
-    covered = F.array_distinct(F.flatten(F.transform("spans", lambda s: F.sequence(s["first"], s["last"]))))
+    covered = F.flatten(F.transform("spans", lambda s: F.sequence(s["first"], s["last"])))
 
     def uncovered(lines: Column) -> Column:
         kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), covered)

@@ -143,6 +143,25 @@ def test_repeated_windows_are_removed_after_their_first_place(spark, either_join
     assert all(row.text == "" for row in removed_all)
 
 
+def test_long_passages_of_one_or_two_lines_are_removed(spark):
+    def words(name: str, n: int) -> str:
+        return " ".join(f"{name}{i}" for i in range(n))
+
+    one, half, rest, short = words("a", 51), words("b", 25), words("c", 26), words("d", 50)
+    texts = [
+        f"x\n{one}\ny\n{half}\n \n{rest}\nz\n{short}",
+        f"k\n {one.replace(' ', '  ')}\nl",
+        f"{half}\n{rest}",
+        f"m\n{half}\nn\n{rest}",
+        short,
+        one,
+        f"o\n{one}\np\n{short}",
+    ]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    left = {row.doc_id: row.text for row in line_dedup.drop_repeated_lines(docs).collect()}
+    assert left == {0: texts[0], 1: "k\nl", 2: "", 3: texts[3], 4: short, 5: "", 6: f"o\np\n{short}"}
+
+
 def test_repeated_lines_of_odd_rows(odd_docs, no_docs, either_join):
     result = line_dedup.drop_repeated_lines(odd_docs)
     assert result.columns == [*odd_docs.columns, "n_lines", "n_removed"]
