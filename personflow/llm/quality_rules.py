@@ -30,9 +30,12 @@ CORE_WIDENING = 1.486
 # Squared distance that one normal document in 100,000 exceeds (chi-square
 # distribution, four degrees of freedom).
 MAX_DISTANCE = 28.5
-# Spread that every statistic has at least. Short texts scatter this much
-# without being junk, and many groups hold no symbol or repeated line at all.
-LEAST_SPREAD = {"word_length": 0.15, "symbols": 0.06, "repeated_lines": 0.25, "repeated_words": 0.08}
+# Every statistic has at least the spread that is usual in the corpus. That is
+# zero where most texts hold no symbol or repetition at all, so these bounds let
+# a few stay: a stray symbol, or a heading that comes twice.
+LEAST_SPREAD = {"word_length": 0.01, "symbols": 0.03, "repeated_lines": 0.07, "repeated_words": 0.06}
+# Standard deviation of normal values over their median distance from the middle.
+DEVIATION = 1.4826
 
 
 def repeated_words(words: Column, window: int = WINDOW) -> Column:
@@ -128,7 +131,7 @@ def _distance(names: list[str]) -> Column:
     return step(solved)
 
 
-def _with_factor(estimates: DataFrame, names: list[str]) -> DataFrame:
+def _with_factor(estimates: DataFrame, names: list[str], least: dict[str, float]) -> DataFrame:
     """Add the Cholesky factor of each group's covariance matrix."""
     for i, a in enumerate(names):
         for j, b in enumerate(names[: i + 1]):
@@ -136,7 +139,7 @@ def _with_factor(estimates: DataFrame, names: list[str]) -> DataFrame:
             for k in range(j):
                 value = value - F.col(f"l_{i}_{k}") * F.col(f"l_{j}_{k}")
             # The least spread keeps every pivot above zero.
-            value = F.sqrt(F.greatest(value, F.lit(LEAST_SPREAD[a] ** 2 / 4))) if i == j else value / F.col(f"l_{j}_{j}")
+            value = F.sqrt(F.greatest(value, F.lit(least[a] ** 2 / 4))) if i == j else value / F.col(f"l_{j}_{j}")
             estimates = estimates.withColumn(f"l_{i}_{j}", value)
     keep = [f"m_{a}" for a in names] + [f"l_{i}_{j}" for i in range(len(names)) for j in range(i + 1)]
     return estimates.select(F.col("lang").alias("of_lang"), F.col("source").alias("of_source"), *keep)
@@ -146,15 +149,25 @@ def _own_group() -> Column:
     return F.col("lang").eqNullSafe(F.col("of_lang")) & F.col("source").eqNullSafe(F.col("of_source"))
 
 
+def least_spreads(vectors: DataFrame, centres: DataFrame, names: list[str]) -> dict[str, float]:
+    """The spread of every statistic around the medians ``m_<name>`` of each
+    group, over all groups: the median distance, so that junk hardly counts."""
+    own = centres.withColumnsRenamed({"lang": "of_lang", "source": "of_source"})
+    off = [F.percentile_approx(F.abs(F.col(a) - F.col(f"m_{a}")), 0.5, 1000).alias(a) for a in names]
+    usual = join_small(vectors, own, _own_group()).agg(*off).first()
+    return {a: max(DEVIATION * (usual[a] or 0.0), LEAST_SPREAD[a]) for a in names}
+
+
 def normal_text(vectors: DataFrame, names: list[str], rounds: int = ROUNDS) -> DataFrame:
     """Centre and spread per language and source by the minimum covariance
     determinant method, from rows with ``lang``, ``source`` and the vector."""
     middle = [F.percentile_approx(a, 0.5, 1000).alias(f"m_{a}") for a in names]
-    start = vectors.groupBy("lang", "source").agg(*middle)
+    start = saved(vectors.groupBy("lang", "source").agg(*middle), "text-medians")
+    least = least_spreads(vectors, start, names)
     for i, a in enumerate(names):
         for b in names[: i + 1]:
-            start = start.withColumn(f"c_{b}_{a}", F.lit(LEAST_SPREAD[a] ** 2 if a == b else 0.0))
-    estimate = saved(_with_factor(start, names), "text-centres")
+            start = start.withColumn(f"c_{b}_{a}", F.lit(least[a] ** 2 if a == b else 0.0))
+    estimate = saved(_with_factor(start, names, least), "text-centres")
     for _ in range(rounds):
         far = join_small(vectors, estimate, _own_group()).select("lang", "source", *names, _distance(names).alias("far"))
         reach = far.groupBy(F.col("lang").alias("of_lang"), F.col("source").alias("of_source")).agg(
@@ -164,10 +177,10 @@ def normal_text(vectors: DataFrame, names: list[str], rounds: int = ROUNDS) -> D
         spread = []
         for i, a in enumerate(names):
             for b in names[: i + 1]:
-                floor = F.lit(LEAST_SPREAD[a] ** 2 if a == b else 0.0)
+                floor = F.lit(least[a] ** 2 if a == b else 0.0)
                 spread.append((CORE_WIDENING * F.covar_pop(b, a) + floor).alias(f"c_{b}_{a}"))
         centre = [F.avg(a).alias(f"m_{a}") for a in names]
-        estimate = saved(_with_factor(core.groupBy("lang", "source").agg(*centre, *spread), names), "text-spread")
+        estimate = saved(_with_factor(core.groupBy("lang", "source").agg(*centre, *spread), names, least), "text-spread")
     return estimate
 
 
