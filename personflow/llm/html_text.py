@@ -46,7 +46,7 @@ LISTS = frozenset("ul ol dl table menu".split())
 ASIDE_NAME = re.compile(
     r"(?<![a-z0-9])(?:ads?|advert\w*|alerts?|banner|breadcrumbs?|comments?|cookies?|consent|disqus|footer|login|masthead|menu|modal"
     r"|nav|navbar|navigation|newsletter|notices?|overlay|pagination|popup|promo|promotion|related|replies|search|share"
-    r"|sharing|sidebar|signup|social|sponsor|sponsored|subscribe|toolbar|widget|complementary|contentinfo)(?![a-z0-9])"
+    r"|sharing|sidebar|signup|social|sponsor|sponsored|subscribe|toolbar|complementary|contentinfo)(?![a-z0-9])"
 )
 MAIN = ("article", "main")
 
@@ -182,6 +182,8 @@ def main_text(page: str) -> str:
     article = next((node for node in path if node.tag in MAIN), densest)
     least = min(node.density for node in path)
     around = {id(node) for node in path[path.index(article) + 1 :]}
+    # A list of links in the article is part of it, and so is one that fills it.
+    no_menu = around | {id(article)} if article.tag in MAIN else set()
 
     blocks: list[str] = []
     line: list[str] = []
@@ -200,11 +202,12 @@ def main_text(page: str) -> str:
         elif isinstance(part, str):
             line.append(part)
         else:
+            menu = not inside and id(part) not in no_menu and _is_menu(part)
             inside = inside or part is article
             belongs = inside or id(part) in around or part.density >= least or part.tag == "h1" or part.tag in MAIN
             if part.tag in ("br", "td", "th", "wbr"):
                 line.append("" if part.tag == "wbr" else " ")
-            if not belongs or not part.chars or _is_menu(part):
+            if not belongs or not part.chars or menu:
                 if part.tag in BLOCK:
                     end_block()
                 continue

@@ -120,6 +120,13 @@ def test_main_text_of_a_page():
         ("<p class='a>b'>quoted", "quoted"),
         ("<article><header><h1>Title</h1></header><p>Body text.</p></article>", "Title\nBody text."),
         ("<div class='with sidebar'><article><p>Body text.</p></article></div>", "Body text."),
+        ("<main><h1>Title</h1><div class='elementor-widget'><p>Body text.</p></div></main>", "Title\nBody text."),
+        ("<div><h1>Title</h1><p>Lead.</p><div class='text-widget'><p>A longer text.</p></div></div>", "Title\nLead.\nA longer text."),
+        (
+            "<ul><li><a>Home</a><li><a>News</a><li><a>Shop</a></ul><article><p>Body text.</p>"
+            "<ul><li><a>Source one</a><li><a>Source two</a><li><a>Source three</a></ul></article>",
+            "Body text.\nSource one\nSource two\nSource three",
+        ),
         (
             "<div class='banner'><h1>Site</h1></div><main><h1>Title</h1><p>Body text.</p></main>"
             "<section id='comments'><article><p>A reader's long answer to the text above.</p></article></section>",
