@@ -31,6 +31,12 @@ NUMBERS = {
     "phone": re.compile(
         r"(?<![\w+(.-])(?:\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,4}"
         r"|\(\d{3}\)[ .-]?\d{3}[ .-]\d{4}|\d{3}[ .-]\d{3}[ .-]\d{4})(?![\w-])"
+        # As written within France, Germany and Spain; not parts of longer numbers, amounts or book numbers.
+        r"|(?<![\w+(.,/-])(?<!\d )(?<![€$£])(?<![€$£] )(?<!ISBN )(?<!ISBN: )(?:0[1-9](?:([ .-]?)\d{2})(?:\1\d{2}){3}"
+        r"|(?=\(?\d(?:[ ()/-]{0,3}\d){7,11}(?!\d))(?:\(0[1-9]\d{1,3}\) ?|0[1-9]\d{1,3}(?: ?[/-] ?| ))\d{2,8}(?:[ -]\d{1,5}){0,4}"
+        r"|0[1-9]\d{8,10}"
+        r"|[6-9]\d{2}([ .-]?)\d{3}\2\d{3}|[6-9]\d{2}([ .-]?)\d{2}\3\d{2}\3\d{2}|[89]\d([ .-])\d{3}\4\d{2}\4\d{2})"
+        r"(?![\w-]|[ .,/]\d| ?(?:[€$£%]|EUR\b|USD\b|[Ee]uros?\b))"
     ),
 }
 SECRET = re.compile(

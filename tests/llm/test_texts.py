@@ -79,6 +79,26 @@ def test_text_without_personal_data_is_left_alone():
     assert surrogates.replace_entities(KEY, text, {}) == (text, 0)
 
 
+@pytest.mark.parametrize(
+    "number",
+    ["01 23 45 67 89", "01.23.45.67.89", "0123456789", "030 1234567", "030/1234567", "(030) 123 45 67", "0171-1234567", "01711234567"]
+    + ["089 123456", "612 345 678", "612 34 56 78", "612345678", "91 234 56 78"],
+)
+def test_national_phone_numbers_are_replaced(number):
+    # Made-up numbers.
+    made, count = surrogates.replace_entities(KEY, f"Tel. {number}, or later.", {})
+    assert count == 1 and number not in made
+    assert re.sub(r"\d", "0", made) == re.sub(r"\d", "0", f"Tel. {number}, or later.")
+
+
+def test_dates_prices_and_versions_are_no_phone_numbers():
+    text = (
+        "On 01.02.2024, 01-02-2024, 01/02/2024 and 2024-05-01 at 09:30, version 0.12.3 or 10.0.19.45678 cost 612.345.678 €, "
+        "$712,345,678, 1 612 345 678, 612 345 678 euros, 0.123456789 or 1.234,50 EUR; ISBN 0306406152; pages 612 345."
+    )
+    assert surrogates.replace_entities(KEY, text, {}) == (text, 0)
+
+
 def test_different_values_keep_different_surrogates(spark, either_join):
     # Two-letter mailboxes: far more of them than a first draw keeps apart.
     names = [f"{a}{b}@mail.example.com" for a in "abcdefghijklmnopqrst" for b in "abcdefghijklmnopqrst"]
