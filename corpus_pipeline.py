@@ -8,6 +8,7 @@ before the next one reads it.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from personflow.llm import byte_bpe, exact_dedup, mixing, quality_rules, simhash
 from personflow.llm.support import read, saved
@@ -34,8 +35,11 @@ def mixed_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def encoded_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The token ids of every document of the mix."""
-    return byte_bpe.encode_documents(docs, byte_bpe.read_ranks(byte_bpe.default_ranks_path()))
+    """The token ids of every document of the mix, and the SHA-256 digest of
+    the bytes that they decode to, to find losses."""
+    ranks = byte_bpe.read_ranks(byte_bpe.default_ranks_path())
+    decoded = byte_bpe.decode_documents(byte_bpe.encode_documents(docs, ranks), ranks)
+    return decoded.withColumn("decoded_sha256", F.sha2("decoded", 256)).drop("decoded")
 
 
 STAGES = [
