@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from personflow.llm import (
     byte_bpe,
+    collocations,
     exact_dedup,
     html_text,
     language_id,
@@ -17,6 +18,7 @@ from personflow.llm import (
     quality_rules,
     simhash,
     surrogates,
+    url_filter,
 )
 from personflow.llm.support import read
 
@@ -82,3 +84,14 @@ def quality_scores(spark: SparkSession, tables: str) -> DataFrame:
     docs = read(spark, tables, "documents").select("doc_id", "text", "lang", "source")
     model = quality_model.train_quality_model(docs, read(spark, tables, "labels"))
     return quality_model.score_quality(docs, model).drop("text", "lang", "source")
+
+
+def judged_addresses(spark: SparkSession, tables: str) -> DataFrame:
+    """Whether the address of every web page lets it into the corpus."""
+    judged = url_filter.judge_urls(read(spark, tables, "pages").select("page_id", "url"))
+    return judged.select("page.page_id", "host", "path", "rule", "verdict")
+
+
+def collocations_by_language(spark: SparkSession, tables: str) -> DataFrame:
+    """The phrases of every language whose words belong together most."""
+    return collocations.mine_collocations(read(spark, tables, "documents").select("text", "lang"))
