@@ -11,10 +11,11 @@ string field was sent as a string or as an object. So the checks combine:
 * for messages that pattern accepts, ``json_tuple`` takes every field's
   text in one pass (escapes resolved, the last of repeated keys wins);
   their JSON types do not matter any more, since all values are scalars;
-* for the few messages it rejects, one ``from_json`` parse into VARIANT
-  fields, which keeps each value's JSON type, ``json_object_keys`` to tell
-  unknown keys from other faults, and a bounded-depth object pattern that
-  finds text after the object.
+* for the few messages it rejects, ``from_json`` over the message with its
+  strings and numbers marked, which keeps each value's JSON type and text,
+  ``json_object_keys`` to tell unknown keys from other faults, and two parses
+  of the message inside an array and an object, which only one object with
+  nothing after it passes, however deep its values nest.
 """
 
 from __future__ import annotations
@@ -59,32 +60,45 @@ JSON_PARSE_OPTIONS = {
     "columnNameOfCorruptRecord": "_corrupt_record",
 }
 
-NUMERIC_VARIANT_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE")
+# A string, and a number behind anything but numbers since the last match.
+_ANY_STRING = r'"((?:[^"\\]++|\\.)*+)"'
+_NEXT_NUMBER = r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)(-?+[0-9][0-9.eE+-]*+)'
 
 
-# Nesting depth of values that :func:`single_object_pattern` follows; a
-# deeper message is reported malformed, which it would be quarantined as
-# in any case (valid records never nest).
-NESTING_DEPTH = 3
+def is_single_object(text: Column) -> Column:
+    """Whether a message is exactly one JSON object, with values of any depth
+    and only white space around it.
+
+    The parser ignores what follows the first value. Inside an array the rest
+    can only be white space or begin with ``]``, inside an object only white
+    space or begin with ``}``; so whatever passes both has no rest."""
+    in_array = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>", JSON_PARSE_OPTIONS)
+    in_object = F.from_json(
+        F.concat(F.lit('{"m":'), text, F.lit("}")), "m string, _corrupt_record string", JSON_PARSE_OPTIONS
+    )
+    one = (F.size(in_array) == F.lit(1)) & in_object["_corrupt_record"].isNull()
+    return F.coalesce(one & text.rlike(rf"\A{_WS}\{{"), F.lit(False))
+
+
+def marked_values(text: Column) -> Column:
+    """A message with every string, keys too, behind an ``s``, and every
+    number as a string behind an ``n``: read as text, values then show what
+    they were sent as, and numbers keep their digits."""
+    return F.regexp_replace(F.regexp_replace(text, _ANY_STRING, '"s$1"'), _NEXT_NUMBER, '$1"n$2"')
 
 
-def _value_pattern(depth: int) -> str:
-    if depth == 0:
-        return _SCALAR
-    inner = _value_pattern(depth - 1)
-    array = rf"\[{_WS}(?:{inner}{_WS}(?:,{_WS}{inner}{_WS})*+)?+\]"
-    member = rf"{_STRING}{_WS}:{_WS}{inner}{_WS}"
-    obj = rf"\{{{_WS}(?:{member}(?:,{_WS}{member})*+)?+\}}"
-    return rf"(?:{_STRING}|{_NUMBER}|true|false|null|{array}|{obj})"
+def marked_key(key: str) -> str:
+    return f"s{key}"
 
 
-def single_object_pattern(depth: int = NESTING_DEPTH) -> str:
-    """Pattern for exactly one JSON object, any keys, values nested up to
-    ``depth`` levels, and only white space after it. Nested JSON is not a
-    regular language in general, but with the depth bounded it is."""
-    value = _value_pattern(depth)
-    member = rf"{_STRING}{_WS}:{_WS}{value}{_WS}"
-    return rf"\A{_WS}\{{{_WS}(?:{member}(?:,{_WS}{member})*+)?+\}}{_WS}\z"
+def is_nested(marked: Column) -> Column:
+    """For a value of a marked message: an object or array."""
+    return F.coalesce(marked.startswith("{") | marked.startswith("["), F.lit(False))
+
+
+def sent_text(marked: Column) -> Column:
+    """The text of a string, number or boolean of a marked message."""
+    return F.when(marked.rlike("^[sn]"), F.substring(marked, 2, 2**31 - 1)).otherwise(marked)
 
 
 def compact_object_pattern(keys: Sequence[str], text_keys: Sequence[str] = ()) -> str:
@@ -116,33 +130,6 @@ def compact_keys_unique(text: Column, keys: Sequence[str]) -> Column:
     return members == present
 
 
-def number_text(text: Column, key: str) -> Column:
-    """The JSON text of the number that is the last value of ``key`` in a
-    message, as sent; the empty string if there is none."""
-    pattern = rf'(?s)\A.*"{re.escape(key)}"{_WS}:{_WS}(-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)'
-    return F.regexp_extract(text, pattern, 1)
-
-
-def variant_struct_ddl(fields: Sequence[str]) -> str:
-    """DDL for parsing a message into one VARIANT per known field plus the
-    corrupt-record column."""
-    return ", ".join(f"`{f}` VARIANT" for f in fields) + ", `_corrupt_record` STRING"
-
-
-def variant_type(v: Column) -> Column:
-    """JSON type of a parsed value: 'STRING', 'BIGINT', 'DECIMAL(p,s)',
-    'DOUBLE', 'BOOLEAN', 'VOID' (JSON null), 'OBJECT<...>' or 'ARRAY<...>'."""
-    return F.schema_of_variant(v)
-
-
-def is_numeric_type(t: Column) -> Column:
-    return t.isin(*NUMERIC_VARIANT_TYPES) | t.startswith("DECIMAL")
-
-
-def is_scalar_type(t: Column) -> Column:
-    return ~(t.startswith("OBJECT") | t.startswith("ARRAY"))
-
-
 def integer_from_text(text: Column, target: str) -> Column:
     """An integer field from its text (a scalar already known to be one):
     null or "" give 0, a decimal number its value truncated toward zero;
@@ -160,41 +147,3 @@ def integer_from_text(text: Column, target: str) -> Column:
 def date_from_text(text: Column) -> Column:
     """A date field from its text: a ``yyyy-MM-dd`` real calendar date."""
     return F.when(text.rlike(DATE_TEXT_PATTERN), F.try_to_date(text, "yyyy-MM-dd"))
-
-
-def integer_value(v: Column, t: Column, target: str) -> Column:
-    """An integer field: absent, null or "" give 0; a JSON number or a string
-    holding a decimal number gives its value truncated toward zero. Null when
-    the value is of another kind or does not fit ``target``."""
-    zero = F.lit(0).cast(target)
-    text = F.try_variant_get(v, "$", "string")
-    from_text = text.try_cast(WIDE_DECIMAL).try_cast(target)
-    return (
-        F.when(v.isNull() | (t == F.lit("VOID")), zero)
-        .when(t == F.lit("STRING"), F.when(text == F.lit(""), zero).when(text.rlike(DECIMAL_TEXT_PATTERN), from_text))
-        .when(is_numeric_type(t), F.try_variant_get(v, "$", target))
-    )
-
-
-def text_value(v: Column, t: Column, sent_number: Column | None = None) -> Column:
-    """A string field: a string gives its text, a number or boolean its JSON
-    text (``sent_number``, the number as written in the message, when
-    given), null or absent gives null."""
-    text = F.try_variant_get(v, "$", "string")
-    if sent_number is not None:
-        text = F.coalesce(F.nullif(sent_number, F.lit("")), text)
-    return F.when(v.isNotNull() & (t != F.lit("VOID")) & is_scalar_type(t), text)
-
-
-def text_is_bad(v: Column, t: Column) -> Column:
-    return v.isNotNull() & ~is_scalar_type(t)
-
-
-def date_value(v: Column, t: Column) -> Column:
-    """A date field: a ``yyyy-MM-dd`` string naming a real calendar date."""
-    text = F.try_variant_get(v, "$", "string")
-    return F.when((t == F.lit("STRING")) & text.rlike(DATE_TEXT_PATTERN), F.try_to_date(text, "yyyy-MM-dd"))
-
-
-def date_is_bad(v: Column, t: Column, value: Column) -> Column:
-    return v.isNotNull() & (t != F.lit("VOID")) & value.isNull()

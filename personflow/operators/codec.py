@@ -66,24 +66,16 @@ PERSON_CODEC = RecordCodec("person message", TOPIC_PERSON, PERSON)
 
 
 def _field_value_and_fault(codec: RecordCodec, field: str) -> tuple[Column, Column]:
-    """A field's typed value and whether it is a bad value, from the flat
-    text on the fast path and from the typed VARIANT otherwise."""
-    fast = F.col("_fast")
-    raw = F.col(f"_raw_{field}")
-    v = F.col("_parsed")[field]
-    t = F.col(f"_type_{field}")
+    """A field's typed value, and whether it is a bad one."""
+    text, nested = F.col(f"_sent_{field}"), F.col(f"_nested_{field}")
     kind = codec.kind(field)
     if kind in ("bigint", "int"):
-        value = F.when(fast, J.integer_from_text(raw, kind)).otherwise(J.integer_value(v, t, kind))
-        return value, value.isNull()
+        value = J.integer_from_text(text, kind)
+        return value, nested | value.isNull()
     if kind == "string":
-        slow = J.text_value(v, t, F.col(f"_sent_{field}"))
-        return F.when(fast, raw).otherwise(slow), ~fast & J.text_is_bad(v, t)
-    fast_date = J.date_from_text(raw)
-    slow_date = J.date_value(v, t)
-    value = F.when(fast, fast_date).otherwise(slow_date)
-    fault = F.when(fast, raw.isNotNull() & fast_date.isNull()).otherwise(J.date_is_bad(v, t, slow_date))
-    return value, fault
+        return text, nested
+    value = J.date_from_text(text)
+    return value, nested | (text.isNotNull() & value.isNull())
 
 
 def _location(meta: tuple[str, ...]) -> Column:
@@ -113,32 +105,20 @@ def _parse_steps(
     # One pass over every message for the field texts; the typed parse only
     # for messages that are not in the compact form the fast pattern accepts.
     steps.append(["*", F.json_tuple(F.col("_text"), *codec.fields).alias(*raw_names)])
+    marked = ", ".join(f"`{J.marked_key(f)}` STRING" for f in codec.fields)
+    parsed = F.from_json(J.marked_values(F.col("_text")), marked, J.JSON_PARSE_OPTIONS)
+    steps.append(["*", F.when(~F.col("_fast"), parsed).alias("_parsed")])
+    sent = {f: F.col("_parsed")[J.marked_key(f)] for f in codec.fields}
     steps.append(
         [
-            "*",
-            F.when(
-                ~F.col("_fast"),
-                F.from_json(F.col("_text"), J.variant_struct_ddl(codec.fields), J.JSON_PARSE_OPTIONS),
-            ).alias("_parsed"),
+            *meta,
+            "value",
+            "_text",
+            "_fast",
+            *[F.when(F.col("_fast"), F.col(f"_raw_{f}")).otherwise(J.sent_text(v)).alias(f"_sent_{f}") for f, v in sent.items()],
+            *[(~F.col("_fast") & J.is_nested(v)).alias(f"_nested_{f}") for f, v in sent.items()],
         ]
     )
-    steps.append(
-        ["*", *[F.when(~F.col("_fast"), J.variant_type(F.col("_parsed")[f])).alias(f"_type_{f}") for f in codec.fields]]
-    )
-    # A number in a text field keeps the text it was sent as; looked up only
-    # for the few messages off the fast path that have one.
-    if codec.text_fields:
-        steps.append(
-            [
-                "*",
-                *[
-                    F.when(
-                        ~F.col("_fast") & J.is_numeric_type(F.col(f"_type_{f}")), J.number_text(F.col("_text"), f)
-                    ).alias(f"_sent_{f}")
-                    for f in codec.text_fields
-                ],
-            ]
-        )
     # Each field's value and fault once, in their own projection, so the
     # problem and the record below reuse them instead of recomputing.
     steps.append(
@@ -147,7 +127,6 @@ def _parse_steps(
             "value",
             "_text",
             "_fast",
-            "_parsed",
             *[c.alias(f"_{n}_{f}") for f in codec.fields for n, c in zip(("val", "bad"), _field_value_and_fault(codec, f))],
         ]
     )
@@ -157,7 +136,6 @@ def _parse_steps(
     keys_known = fast | (F.size(F.array_except(F.json_object_keys(text), known)) == F.lit(0))
     if ignore_unknown_keys:
         keys_known = F.lit(True)
-    single_object = fast | text.rlike(J.single_object_pattern())
     any_fault = F.col(f"_bad_{codec.fields[0]}")
     for f in codec.fields[1:]:
         any_fault = any_fault | F.col(f"_bad_{f}")
@@ -166,9 +144,7 @@ def _parse_steps(
         F.when(raw.isNull() | (F.length(raw) == F.lit(0)) | ~F.is_valid_utf8(text), F.lit(MALFORMED))
         .when(fast, F.when(any_fault, F.lit(BAD_VALUE)))
         .when(text.rlike(J.NULL_LITERAL_PATTERN), F.lit(SKIP))
-        .when(F.col("_parsed").isNull() | F.col("_parsed._corrupt_record").isNotNull(), F.lit(MALFORMED))
-        # The parser ignores text after the first object; the pattern does not.
-        .when(~single_object, F.lit(MALFORMED))
+        .when(~J.is_single_object(text), F.lit(MALFORMED))
         .when(~keys_known, F.lit(UNKNOWN_KEY))
         .when(any_fault, F.lit(BAD_VALUE))
     )

@@ -128,25 +128,38 @@ def late_messages(messages: DataFrame, *, block: int = OFFSET_BLOCK) -> DataFram
     )
 
 
-def latest_persons(
+def published_persons(
     cms_messages: DataFrame,
     analytics_messages: DataFrame,
     *,
     as_of: Column | dt.date | str | None = None,
     min_age: int = ADULT_AGE,
 ) -> DataFrame:
-    """One row per id that the importer publishes: the person as last sent.
+    """Every person that the importer publishes and that has an id, behind the
+    produced_at, topic, topic_partition and topic_offset of the message.
 
-    The time of production decides, then topic, partition and offset. People
-    without an id and anonymous visitors cannot be told apart and are left
-    out, which also spares the shuffle its one large group."""
+    People without an id and anonymous visitors cannot be told apart and are
+    left out, which also spares later shuffles their one large group."""
     published = None
     inputs = {CMS_CODEC: cms_messages, ANALYTICS_CODEC: analytics_messages}
     for codec, (problem, person) in _conversions(as_of).items():
         valid = parse_messages(inputs[codec], codec).where(F.col("problem").isNull() & problem.isNull())
         rows = valid.select("produced_at", F.lit(codec.topic).alias("topic"), "topic_partition", "topic_offset", *person)
         published = rows if published is None else published.unionByName(rows)
-    known = published.where((F.col("age") >= min_age) & (F.col("id") != ANONYMOUS_ID))
+    return published.where((F.col("age") >= min_age) & (F.col("id") != ANONYMOUS_ID))
+
+
+def latest_persons(
+    cms_messages: DataFrame,
+    analytics_messages: DataFrame,
+    *,
+    as_of: Column | dt.date | str | None = None,
+    min_age: int = ADULT_AGE,
+) -> DataFrame:
+    """One row per id that the importer publishes: the person as last sent.
+
+    The time of production decides, then topic, partition and offset."""
+    known = published_persons(cms_messages, analytics_messages, as_of=as_of, min_age=min_age)
     sent = ("produced_at", "topic", "topic_partition", "topic_offset", "firstName", "lastName", "age")
     last = known.groupBy("id").agg(F.max(F.struct(*sent)).alias("last"))
     return last.select("id", "last.firstName", "last.lastName", "last.age")

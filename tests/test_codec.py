@@ -148,10 +148,29 @@ def test_single_parse_in_plan(spark, tables_mid):
     messages = spark.read.parquet(f"{tables_mid}/analytics_messages.parquet")
     plan = codec.decode_analytics(messages, on_error="drop").where("age >= 18")
     text = plan._jdf.queryExecution().executedPlan().toString()
-    assert text.count("from_json") == 1
+    # One for the fields; two for the shape of messages off the fast path.
+    assert text.count("from_json") == 3 and text.count("json_tuple") == 1
     assert "Exchange" not in text
 
 
+def test_only_one_object_of_any_depth_is_a_message(spark):
+    deep = '{"a":' * 50 + "[[1]]" + "}" * 50
+    values = {
+        f'{{"id":1,"extra":{deep}}}': "unknown_key",
+        '{"id":1,"extra":{"a":1,"a":{"a":2}}}': "unknown_key",
+        f'{{"id":{deep}}}': "bad_value",
+        f'{{"id":1,"extra":{deep}}} x': "malformed",
+        f'{{"id":1,"extra":{deep}}}}}': "malformed",
+        '{"id":1}],[1': "malformed",
+        '{"id":1},"x":2': "malformed",
+        '{"id":1},{"id":2}': "malformed",
+        f"[{deep}]": "malformed",
+        '\n{ "id" : 1 }\t ': None,
+    }
+    rows = codec.parse_messages(_messages(spark, list(values)), codec.ANALYTICS_CODEC).collect()
+    assert {row.value.decode(): row.problem for row in rows} == values
+
+
 @pytest.mark.parametrize("table,rcodec,fields", TOPICS, ids=[t[0] for t in TOPICS])
 def test_quarantine_matches_plain_decoder(spark, tables_odd, table, rcodec, fields):
     path = f"{tables_odd}/{table}.parquet"

@@ -24,7 +24,11 @@ numbers = st.one_of(
     st.sampled_from(["1e2", "1.08E+5", "-1.6", "2E+3", "1e400", "-0.0"]).map(lambda t: ("raw", t)),
 )
 scalars = st.one_of(st.none(), st.booleans(), texts, numbers, st.sampled_from(["", "20", "17.9", "old", " 5"]))
-values = st.one_of(scalars, st.lists(scalars, max_size=2), st.dictionaries(st.sampled_from(["a", "given"]), scalars, max_size=2))
+inner_keys = st.sampled_from(["a", "id", "fullName", "firstName"])
+nested = st.recursive(
+    scalars, lambda inner: st.lists(inner, max_size=2) | st.dictionaries(inner_keys, inner, max_size=2), max_leaves=12
+)
+values = st.one_of(scalars, nested)
 keys = st.sampled_from(["id", "fullName", "age", "ID", "fullname", "x"])
 pairs = st.lists(st.tuples(keys, values), max_size=5)
 
@@ -32,8 +36,12 @@ pairs = st.lists(st.tuples(keys, values), max_size=5)
 def _dump(v, compact: bool) -> str:
     if isinstance(v, tuple):
         return v[1]
-    sep = (",", ":") if compact else (", ", " : ")
-    return json.dumps(v, ensure_ascii=False, separators=sep)
+    if isinstance(v, (list, dict)):
+        comma, colon = (",", ":") if compact else (", ", " : ")
+        if isinstance(v, list):
+            return "[" + comma.join(_dump(x, compact) for x in v) + "]"
+        return "{" + comma.join(f'"{k}"{colon}{_dump(x, compact)}' for k, x in v.items()) + "}"
+    return json.dumps(v, ensure_ascii=False)
 
 
 def render(items, compact: bool, damage: int) -> bytes:
@@ -71,7 +79,7 @@ def test_spark_decoder_agrees_with_plain_decoder(spark, batch):
 
 
 dates_text = st.sampled_from(["2000-02-29", "2001-02-29", "2001-2-3", "2001-13-01", "1999-12-31", "0999-01-01", "03/02/2001", "", "2001-02-03T10:00:00"])
-cms_values = st.one_of(scalars, dates_text, st.lists(scalars, max_size=2), st.dictionaries(st.sampled_from(["text"]), scalars, max_size=1))
+cms_values = st.one_of(scalars, dates_text, nested)
 cms_keys = st.sampled_from(["id", "firstName", "lastName", "birthDay", "BirthDay", "x"])
 cms_messages = st.tuples(st.lists(st.tuples(cms_keys, cms_values), max_size=5), st.booleans(), st.sampled_from([0, 0, 0, 0, 1, 2, 3, 4])).map(lambda t: render(*t))
 

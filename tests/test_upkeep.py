@@ -97,6 +97,7 @@ def test_unknown_keys_are_ignored_whatever_their_value(spark, tmp_path):
         '{"id":"d","extra":1}',
         '{"id":"e","extra":1,"birthDay":"1990-13-01"}',
         '{"id":"f","birthDay":"1990-01-01"}',
+        '{"id":"g","firstName":7.50,"birthDay":"1990-01-01","extra":{"firstName":9,"b":{"c":{"d":{"e":[[{"id":1}]]}}}}}',
     ]
     analytics = ['{"id":7,"fullName":"A B","age":30,"tags":[1,2]}', '{"id":8,"fullName":"  ","age":30,"x":null}']
     for name, values in (("cms_messages", cms), ("analytics_messages", analytics)):
@@ -104,7 +105,7 @@ def test_unknown_keys_are_ignored_whatever_their_value(spark, tmp_path):
         typed = rows.select("topic_partition", "topic_offset", F.timestamp_seconds(F.lit(0)).alias("produced_at"), F.col("v").cast("binary").alias("value"))
         typed.write.parquet(f"{tmp_path}/{name}.parquet")
     found = {tuple(row)[2:] for row in upkeep.recovered_persons(spark, str(tmp_path)).collect()}
-    assert found == {(0, "a", "A", "B", 36), (1, None, None, "B", 36), (0, "7", "A", "B", 30)}
+    assert found == {(0, "a", "A", "B", 36), (1, None, None, "B", 36), (6, "g", "7.50", None, 36), (0, "7", "A", "B", 30)}
 
 
 def test_restarted_importer_writes_every_row_once(spark, tables_small):
