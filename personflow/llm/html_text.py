@@ -42,12 +42,23 @@ BLOCK = frozenset(
 # Elements that end an open one of the same kind before they begin.
 SIBLINGS = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr",), "td": ("td", "th"), "th": ("td", "th"), "option": ("option",)}
 LISTS = frozenset("ul ol dl table menu".split())
-# Words of a class, id or role by which a page names what is not its article.
-ASIDE_NAME = re.compile(
-    r"(?<![a-z0-9])(?:ads?|advert\w*|alerts?|banner|breadcrumbs?|comments?|cookies?|consent|disqus|footer|login|masthead|menu|modal"
-    r"|nav|navbar|navigation|newsletter|notices?|overlay|pagination|popup|promo|promotion|related|replies|search|share"
-    r"|sharing|sidebar|signup|social|sponsor|sponsored|subscribe|toolbar|complementary|contentinfo)(?![a-z0-9])"
+# Words by which a class, id or role says that something is not the article.
+ASIDE_WORDS = frozenset(
+    "ad ads advert adverts advertisement advertising alert alerts banner breadcrumb breadcrumbs comment comments "
+    "complementary consent contentinfo cookie cookies disqus footer login masthead menu modal nav navbar navigation "
+    "newsletter notice notices overlay pagination popup promo promotion related replies search share sharing sidebar "
+    "signup social sponsor sponsored subscribe toolbar".split()
 )
+# Words beside them that only tell the place or kind of the element. Others give
+# a name another sense: "comments-open" or "has-sidebar" is said of an article.
+PLACE_WORDS = frozenset(
+    "area articles bar block body bottom box button buttons column container content entry fixed form global header info "
+    "inner item items left link links list main mobile numbers outer page panel post posts primary right secondary "
+    "section site slot sticky text thread top unit widget wrap wrapper".split()
+)
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+# Elements that are text by themselves, also right inside the body.
+TEXT = HEADINGS | frozenset("blockquote dl figure ol p pre section table ul".split())
 MAIN = ("article", "main")
 
 
@@ -61,14 +72,25 @@ class Element:
         return [part for part in self.parts if isinstance(part, Element)]
 
 
+def _names_aside(names: str) -> bool:
+    """Whether one of the names of a class, id or role attribute consists of
+    words for what is not the article."""
+    for name in names.lower().split():
+        words = {word for word in re.split(r"[-_0-9]+", name) if word}
+        if words & ASIDE_WORDS and words <= ASIDE_WORDS | PLACE_WORDS:
+            return True
+    return False
+
+
 def _is_aside(tag: str, attributes: str) -> bool:
     if tag in NEVER:
         return True
     for name, *values, hidden in ATTRIBUTE.findall(attributes):
-        value = "".join(values).lower()
-        if hidden or (name in ("class", "id", "role") and ASIDE_NAME.search(value)):
+        value = "".join(values)
+        # Headings often have an id made of their words.
+        if hidden or (name in ("class", "id", "role") and tag not in HEADINGS and tag != "main" and _names_aside(value)):
             return True
-        if name == "style" and re.search(r"display\s*:\s*none", value):
+        if name == "style" and re.search(r"display\s*:\s*none", value, re.I):
             return True
     return False
 
@@ -166,9 +188,17 @@ def _is_menu(node: Element) -> bool:
     return node.link_tags >= 3 and node.link_chars == node.chars
 
 
+def _is_text_beside(part: Element) -> bool:
+    """For a part beside the densest one: a short lead, a last paragraph or
+    another section, rather than links or a stray line at the edge of the page."""
+    at_edge = part.parent.tag in ("html", "body")
+    return 2 * part.link_chars < part.chars and (not at_edge or part.tag in TEXT)
+
+
 def main_text(page: str) -> str:
     """The article of a page: its blocks in page order, one per line, with
-    references decoded and white space inside a block turned into one space."""
+    references decoded and white space inside a block turned into one space.
+    Of equally dense elements the first one holds the article."""
     nodes = _in_order(parse(page))
     _prune(nodes)
     _measure(nodes)
@@ -203,8 +233,10 @@ def main_text(page: str) -> str:
             line.append(part)
         else:
             menu = not inside and id(part) not in no_menu and _is_menu(part)
-            inside = inside or part is article
-            belongs = inside or id(part) in around or part.density >= least or part.tag == "h1" or part.tag in MAIN
+            # A page that does not mark its article may part it into several elements.
+            beside = not inside and article.tag not in MAIN and id(part.parent) in around | {id(article)}
+            inside = inside or part is article or part.tag in MAIN or (beside and id(part) not in around and _is_text_beside(part))
+            belongs = inside or id(part) in around or part.density >= least or part.tag == "h1"
             if part.tag in ("br", "td", "th", "wbr"):
                 line.append("" if part.tag == "wbr" else " ")
             if not belongs or not part.chars or menu:

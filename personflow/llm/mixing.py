@@ -2,7 +2,9 @@
 
 Words are summed per source, each source gets a repetition rate, and every
 document appears floor(rate) times, plus once more with a probability equal
-to the remaining fraction, decided by a seeded hash of the document.
+to the remaining fraction, decided by a seeded hash of the document. A few long
+documents can take a source far from its target, so each source uses the one of
+several seeds that comes nearest.
 """
 
 from __future__ import annotations
@@ -14,6 +16,7 @@ from personflow.llm.support import WORD, join_small, packed, saved, whole_text
 
 MAX_REPEATS = 3
 SEED = 42
+SEEDS = 32
 
 
 def cyclic_weights(sources: DataFrame) -> DataFrame:
@@ -69,19 +72,26 @@ def plan_mix(
     without words has target 0 and gives no copies. Repeated rows draw alike
     and reruns give the same copies. An empty table gives an empty result."""
     text = whole_text(F.col(f"`{text_col}`"))
-    rows = docs.select(
-        packed(docs).alias("doc"),
-        F.col(f"`{source_col}`").alias("from_source"),
-        F.regexp_count(text, F.lit(WORD)).cast("long").alias("size"),
-        _unit_hash(seed, F.col(f"`{id_col}`"), text).alias("draw"),
-    )
-    sizes = rows.groupBy(F.col("from_source").alias("source")).agg(F.sum("size").alias("source_size"))
+    source = F.col(f"`{source_col}`").alias("from_source")
+    size = F.regexp_count(text, F.lit(WORD)).cast("long").alias("size")
+    code = F.xxhash64(F.lit(seed), F.col(f"`{id_col}`"), text).alias("code")
+    short = saved(docs.select(source, size, code), "document-sizes")
+    sizes = short.groupBy(F.col("from_source").alias("source")).agg(F.sum("size").alias("source_size"))
     targets = saved(source_targets(weights(sizes), max_repeats), "source-targets")
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
-    extra = (F.col("draw") < rate - F.floor(rate)).cast("long")
-    return join_small(rows, targets, F.col("from_source").eqNullSafe(F.col("source"))).select(
-        "doc", "size", "source_size", "target", (F.floor(rate) + extra).alias("copies")
-    )
+    same_source = F.col("from_source").eqNullSafe(F.col("source"))
+
+    def once_more(number: Column) -> Column:
+        return _unit_hash(F.col("code"), number) < rate - F.floor(rate)
+
+    extra = [F.sum(F.when(once_more(F.lit(i)), F.col("size")).otherwise(0)) for i in range(SEEDS)]
+    drawn = join_small(short, targets, same_source).groupBy("source", "source_size", "target").agg(F.array(*extra).alias("extra"))
+    missed = F.transform("extra", lambda words, i: F.struct(F.abs(F.floor(rate) * F.col("source_size") + words - F.col("target")).alias("off"), i.alias("i")))
+    best = F.array_min(missed)["i"].alias("best_seed")
+    seeds = saved(drawn.select("source", "source_size", "target", best), "source-seeds")
+    rows = docs.select(packed(docs).alias("doc"), source, size, code)
+    copies = F.floor(rate) + once_more(F.col("best_seed")).cast("long")
+    return join_small(rows, seeds, same_source).select("doc", "size", "source_size", "target", copies.alias("copies"))
 
 
 def mix_sources(docs: DataFrame, **options) -> DataFrame:
@@ -91,6 +101,6 @@ def mix_sources(docs: DataFrame, **options) -> DataFrame:
     return plan.select("doc", F.explode(F.array_repeat(F.lit(True), F.col("copies").cast("int")))).select("doc.*")
 
 
-def _unit_hash(seed: int, *columns: Column) -> Column:
-    """A number in [0, 1) that depends on the seed and the columns alone."""
-    return F.shiftrightunsigned(F.xxhash64(F.lit(seed), *columns), 11) / F.lit(float(1 << 53))
+def _unit_hash(*columns: Column) -> Column:
+    """A number in [0, 1) that depends on the columns alone."""
+    return F.shiftrightunsigned(F.xxhash64(*columns), 11) / F.lit(float(1 << 53))

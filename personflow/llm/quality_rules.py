@@ -11,7 +11,7 @@ for normal text are rejected. Everything runs as DataFrame expressions.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from personflow.llm.support import join_small, let, packed, saved, whole_text, word_list
@@ -23,6 +23,8 @@ MAX_REPEATED_PERCENT = 30
 # Share of a group that an estimate rests on, and rounds of re-estimation.
 CORE_SHARE = 0.75
 ROUNDS = 3
+# Smaller groups are judged by their language, a rare language by the corpus.
+MIN_GROUP = 50
 # The core of a normal group scatters less than the group. Its covariances
 # times this estimate those of the whole: CORE_SHARE over the chi-square
 # probability, with two more degrees of freedom, of the core's edge.
@@ -184,6 +186,31 @@ def normal_text(vectors: DataFrame, names: list[str], rounds: int = ROUNDS) -> D
     return estimate
 
 
+def normal_text_of_groups(vectors: DataFrame, names: list[str]) -> DataFrame:
+    """``normal_text`` for every language and source, where groups of fewer
+    than ``MIN_GROUP`` documents have the estimate of their whole language, or
+    of the whole corpus if that is as rare: junk alone in its group would
+    otherwise be normal."""
+    of_language = Window.partitionBy("of_lang")
+    groups = vectors.groupBy(F.col("lang").alias("of_lang"), F.col("source").alias("of_source")).agg(F.count("*").alias("n"))
+    groups = saved(groups.withColumn("n_lang", F.sum("n").over(of_language)), "text-groups")
+    own = normal_text(vectors, names)
+    if groups.where(F.col("n") < MIN_GROUP).isEmpty():
+        return own
+    no_source = vectors.withColumn("source", F.lit(None).cast("string"))
+    no_lang = no_source.withColumn("lang", F.lit(None).cast("string"))
+    level = F.when(F.col("n") >= MIN_GROUP, 0).when(F.col("n_lang") >= MIN_GROUP, 1).otherwise(2)
+    estimates = None
+    for i, wider in enumerate((own, normal_text(no_source, names), normal_text(no_lang, names))):
+        wider = wider.withColumnsRenamed({"of_lang": "w_lang", "of_source": "w_source"})
+        same = F.lit(True) if i == 2 else F.col("of_lang").eqNullSafe(F.col("w_lang"))
+        if i == 0:
+            same = same & F.col("of_source").eqNullSafe(F.col("w_source"))
+        taken = join_small(groups.where(level == i), wider, same).drop("n", "n_lang", "w_lang", "w_source")
+        estimates = taken if estimates is None else estimates.unionByName(taken)
+    return saved(estimates, "text-estimates")
+
+
 def judge_quality(
     docs: DataFrame,
     id_col: str = "doc_id",
@@ -198,8 +225,8 @@ def judge_quality(
 
     A text of fewer than 20 words, or with over 30 % of its words in repeated
     eight-word windows, fails the base rules; null and empty texts do. Null
-    languages and sources form groups of their own. A group of one document
-    is its own centre, so that document stays. With ``carry`` the row itself
+    languages and sources form groups of their own. Groups of fewer than
+    ``MIN_GROUP`` documents are judged by the normal text of their language. With ``carry`` the row itself
     comes along as ``doc``. An empty table gives an empty result."""
     more = [F.col(f"`{lang_col}`").alias("lang"), F.col(f"`{source_col}`").alias("source")]
     failed = (F.col("n_words") < MIN_WORDS) | (
@@ -213,7 +240,7 @@ def judge_quality(
         "text-statistics",
     )
     names = list(vector)
-    normal = normal_text(rows.where("NOT base_failed").select("lang", "source", *names), names)
+    normal = normal_text_of_groups(rows.where("NOT base_failed").select("lang", "source", *names), names)
     distance = F.when(~F.col("base_failed"), _distance(names))
     return join_small(rows, normal, _own_group(), "left").select(
         *(["doc"] if carry else []),

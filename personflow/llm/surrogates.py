@@ -27,6 +27,9 @@ NUMBERS = {
     "iban": re.compile(r"(?<!\w)[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?!\w)"),
     "card": re.compile(r"(?<![\w.-])\d(?:[ -]?\d){12,18}(?![\w-])"),
     "ip": re.compile(r"(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\w|\.\d)"),
+    "ipv6": re.compile(
+        r"(?<![\w:.])(?i:(?:[\da-f]{1,4}:){7}[\da-f]{1,4}|[23f][\da-f]{3}(?::[\da-f]{1,4}){0,6}::(?:[\da-f]{1,4}(?::[\da-f]{1,4}){0,5})?)(?![\w:])"
+    ),
     "national_id": re.compile(r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])"),
     "phone": re.compile(
         r"(?<![\w+(.-])(?:\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,4}"
@@ -41,7 +44,7 @@ NUMBERS = {
 }
 SECRET = re.compile(
     r"(?i:\b(?:token|secret|password|passwd|pwd|api[_-]?key|access[_-]?key|private[_-]?key)[\"']?\s*[:=]\s*[\"']?)"
-    r"([^\s\"',;]{8,})"
+    r"(?=[^\s\"',;]*[^\W_])([^\s\"',;]{8,})"  # not one masked as ********
     r"|(?<!\w)((?:AKIA|ghp_|xox[abp]-|sk-)[\w-]{16,}|(?=[a-f]*\d)(?=\d*[a-f])[0-9a-f]{32,})(?!\w)"
 )
 # One of these is in every text with a secret; a digit is in every long hexadecimal one.
@@ -65,6 +68,9 @@ _CAPITAL = r"[A-ZÀ-ÖØ-ÞА-ЯЁ](?:\w|['’-](?![sS]\b)(?=\w))+"
 NAME = re.compile(rf"({_CAPITAL})(?: ({_CAPITAL}))?")
 MENTION = re.compile(rf"(?<!\w){_CAPITAL}")
 BEFORE_CAPITAL = re.compile(r"([A-ZÀ-ÖØ-ÞА-ЯЁ][\w'’-]*)\.? (?=[A-ZÀ-ÖØ-ÞА-ЯЁ])")
+# "Eine Frau" is any woman, and "Paul Street" a place.
+ANYONE = re.compile(r"\b[Kk]?[Ee]ine?[nrm]? $")
+PLACES = frozenset("Street Road Avenue Lane Square Park Bridge Church Station Airport University Straße Platz Allee Rue Calle Plaza".split())
 TITLE_WORDS = frozenset(word for words in TITLES.values() for word in words)
 
 # Syllables and endings of made-up names, by script.
@@ -88,6 +94,8 @@ def _people(text: str) -> dict[str, str]:
         name = NAME.match(text, match.end())
         if word not in GENDER or name is None or (match.start() and text[match.start() - 1].isalnum()):
             continue
+        if (name[2] or name[1]) in PLACES or name[1] in PLACES or ANYONE.search(text, max(match.start() - 8, 0), match.start()):
+            continue
         gender = told.get(match.start(), GENDER[word])
         if name[1].title() in TITLE_WORDS:
             told[match.end()] = gender
@@ -159,6 +167,8 @@ def surrogate(key: bytes, kind: str, who: str, attempt: int = 0) -> str:
 
     if kind == "ip":
         return ".".join(str(1 + number(i, 254)) for i in range(4))
+    if kind == "ipv6":
+        return ":".join(f"{number(i, 0xFFFF) + 1:x}" for i in range(8))
     if kind == "surname" or kind.startswith("given"):
         script = "CYRILLIC" if "CYRILLIC" in unicodedata.name(who[0], "") else "LATIN"
         ending = ENDINGS[script][kind.split()[-1]]
@@ -183,6 +193,9 @@ def surrogate(key: bytes, kind: str, who: str, attempt: int = 0) -> str:
         return f"{made}{extra}@{'abcdefghijklmnopqrstuvwxyz'[number(len(name), 26)]}mail.example.{('com', 'net', 'org')[number(len(name) + 1, 3)]}"
     fixed = {"card": 1, "phone": 1, "iban": 2}.get(kind, 0)  # issuer, country
     made = who[:fixed] + "".join(like(i, c) for i, c in enumerate(who[fixed:]))
+    if kind == "secret":
+        # Later attempts are longer, so that one is always free.
+        made += "".join("abcdefghijklmnopqrstuvwxyz"[number(len(who) + i, 26)] for i in range(min(attempt, 15)))
     if kind == "card" and _luhn_sum(who) == 0:
         made = made[:-1] + str(-_luhn_sum(made[:-1] + "0") % 10)
     if kind == "iban" and _iban_remainder(who) == 1:
