@@ -57,6 +57,7 @@ def build_parser() -> argparse.ArgumentParser:
     imp.add_argument("--starting", choices=(EARLIEST, LATEST), default=LATEST)
     imp.add_argument("--available-now", action="store_true", help="process what is there, then stop")
     imp.add_argument("--trigger-seconds", type=int, help="micro-batch interval (default: as fast as possible)")
+    imp.add_argument("--min-partitions", type=int, help="spread messages that come in fewer splits; shuffles those of files")
     imp.add_argument("--max-offsets-per-trigger", type=int, help="bound a Kafka micro-batch")
     imp.add_argument("--max-files-per-trigger", type=int, help="bound a file-topic micro-batch")
 
@@ -128,7 +129,7 @@ def run(args: argparse.Namespace, spark: SparkSession) -> None:
             trigger=_trigger(args),
             max_files_per_trigger=args.max_files_per_trigger,
             max_offsets_per_trigger=args.max_offsets_per_trigger,
-            min_partitions=spark.sparkContext.defaultParallelism,
+            min_partitions=args.min_partitions,
         )
         await_all([query])
     elif args.command == "datagen":
