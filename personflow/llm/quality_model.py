@@ -2,8 +2,8 @@
 
 Two classifiers see different sides of a document: one its words and signs,
 the other its metadata and layout. Both start from the labelled documents. In
-each round either one labels those unlabelled documents that it is surest of,
-and the other learns from them. At the end both are calibrated on labelled
+each round either one judges a part of all unlabelled documents and labels those
+of each language and source that it is surest of, and the other learns from them. At the end both are calibrated on labelled
 documents that they have not learned from, and their views are combined.
 """
 
@@ -20,12 +20,12 @@ from pyspark.sql import functions as F
 
 from personflow.llm.support import join_small, packed, saved, whole_text
 
-# Most labelled documents, and about as many unlabelled ones, to learn from.
+# Most labelled documents to learn from.
 MAX_LABELLED = 6000
-MAX_POOL = 6000
 ROUNDS = 3
-# Documents of each class that a classifier passes on per round, and how sure it must be.
-PASSED_ON = 300
+# The share of each language and source that a classifier passes on per round
+# for either class, and how sure it must be.
+PASSED_ON = 0.02
 SURE = 0.95
 # A document stays unless it is probably poor: below this chance of good quality.
 LEAST_SCORE = 0.2
@@ -96,6 +96,34 @@ def _calibrate(rows: DataFrame, view: str, model: LogisticRegressionModel) -> tu
     return float(fitted.coefficients[0]), float(fitted.intercept)
 
 
+# What either view learns from the other.
+LABELS = ("words_label", "layout_label")
+
+
+def _surest(
+    docs: DataFrame, models: dict[str, LogisticRegressionModel], text_col: str, lang_col: str, source_col: str, id_col: str
+) -> DataFrame:
+    """Ids of the documents that either classifier is surest of within their
+    language and source, with the labels that the other one learns."""
+    group = [F.col(f"`{lang_col}`").alias("of_lang"), F.col(f"`{source_col}`").alias("of_source")]
+    views = document_views(docs, text_col, lang_col, source_col, F.col(f"`{id_col}`").alias("of_id"), *group)
+    for view in VIEWS:
+        views = _raw_odds(views, view, models[view], f"{view}_odds")
+    odds = saved(views.select("of_id", "of_lang", "of_source", *[f"{view}_odds" for view in VIEWS]), "unlabelled-odds")
+    limits = [F.percentile_approx(f"{view}_odds", [PASSED_ON, 1 - PASSED_ON], 1000).alias(f"{view}_limits") for view in VIEWS]
+    groups = saved(odds.groupBy(F.col("of_lang").alias("lang"), F.col("of_source").alias("source")).agg(*limits), "sure-limits")
+    same = F.col("of_lang").eqNullSafe(F.col("lang")) & F.col("of_source").eqNullSafe(F.col("source"))
+    sure = math.log(SURE / (1 - SURE))
+
+    def label(view: str) -> Column:
+        own, limits = F.col(f"{view}_odds"), F.col(f"{view}_limits")
+        return F.when((own > sure) & (own >= limits[1]), 1.0).when((own < -sure) & (own <= limits[0]), 0.0)
+
+    # The words learn from the layout, and the layout from the words.
+    labels = [label(view).alias(name) for view, name in zip(VIEWS[::-1], LABELS)]
+    return saved(join_small(odds, groups, same).select("of_id", *labels).where(" OR ".join(f"{n} IS NOT NULL" for n in LABELS)), "surest")
+
+
 def train_quality_model(
     docs: DataFrame,
     labels: DataFrame,
@@ -106,12 +134,11 @@ def train_quality_model(
     label_col: str = "quality",
     rounds: int = ROUNDS,
     max_labelled: int = MAX_LABELLED,
-    max_pool: int = MAX_POOL,
 ) -> QualityModel | None:
     """Learn from ``labels`` (id, 1 for good or 0) and unlabelled documents.
 
     At most ``max_labelled`` labelled documents are used, chosen by a hash of
-    their id, and on average ``max_pool`` others. Without labelled documents
+    their id, and all others, each in one of the rounds. Without labelled documents
     of both classes there is nothing to learn, and the result is None."""
     known = labels.select(F.col(f"`{id_col}`").alias("of_id"), F.col(f"`{label_col}`").cast("double").alias("label")).dropna()
     chosen = saved(known.orderBy(F.xxhash64("of_id"), "label").limit(max_labelled), "chosen-labels")
@@ -124,22 +151,21 @@ def train_quality_model(
     learn, check = labelled.where("part < 0.75"), labelled.where("part >= 0.75")
     if min(rows.select("label").distinct().count() for rows in (learn, check)) < 2:
         return None
-    others = docs.select(*columns).where(part * docs.count() < max_pool)
-    others = join_small(others, saved(known.select("of_id").distinct(), "known-ids"), own, "left_anti")
-    pool = saved(document_views(others, text_col, lang_col, source_col, *more), "unlabelled-views").coalesce(4)
-
+    others = join_small(
+        docs.select(*columns), saved(known.select("of_id").distinct(), "known-ids"), own, "left_anti"
+    )
     lessons = {view: learn.select(view, "label") for view in VIEWS}
     models = {view: _fit(lessons[view], view) for view in VIEWS}
-    sure = math.log(SURE / (1 - SURE))
+    tasks = docs.sparkSession.sparkContext.defaultParallelism
     for turn in range(rounds):
-        fresh = pool.where(F.floor(F.col("part") * 997) % rounds == turn)
-        for view, other in (VIEWS, VIEWS[::-1]):
-            odds = _raw_odds(fresh, view, models[view], "odds").select(other, "odds", "id")
-            for label, sign in ((1.0, 1), (0.0, -1)):
-                best = odds.where(F.col("odds") * sign > sure).orderBy(F.desc(F.col("odds") * sign), "id").limit(PASSED_ON)
-                lessons[other] = lessons[other].unionByName(best.select(other, F.lit(label).alias("label")))
-        lessons = {view: saved(rows, "lessons").coalesce(4) for view, rows in lessons.items()}
-        models = {view: _fit(lessons[view], view) for view in VIEWS}
+        fresh = others.where(F.floor(part * 997) % rounds == turn)
+        chosen = _surest(fresh, models, text_col, lang_col, source_col, id_col)
+        found = document_views(join_small(fresh, chosen, own), text_col, lang_col, source_col, *map(F.col, LABELS))
+        found = saved(found, "new-lessons")
+        for view, label in zip(VIEWS, LABELS):
+            taught = found.where(F.col(label).isNotNull()).select(view, F.col(label).alias("label"))
+            lessons[view] = lessons[view].unionByName(taught)
+            models[view] = _fit(lessons[view].coalesce(tasks), view)
     return QualityModel(models, {view: _calibrate(check, view, models[view]) for view in VIEWS})
 
 
