@@ -20,9 +20,10 @@ from personflow.llm.support import join_small, packed, saved, whole_text
 
 # Bytes of a context and the byte after it.
 LONGEST = 4
-# Text to learn a language from, on average: documents beyond it are thinned
-# evenly by a hash of their text.
+# Text to learn a language from, on average, and all languages together:
+# documents beyond it are thinned evenly by a hash of their text.
 LEARN_BYTES = 3 << 20
+LEARN_BYTES_IN_ALL = 48 << 20
 UNKNOWN = "und"
 
 
@@ -37,92 +38,100 @@ def byte_grams(text: str, length: int = LONGEST) -> np.ndarray:
 
 
 @dataclass
-class ContextTrees:
-    """Costs in bits, one column per language. ``grams[k]`` are the known
-    sequences of k+1 bytes in order, ``costs[k]`` the price of their last byte
-    after the others; ``contexts[k]`` are the known contexts of k bytes, and
+class ContextTree:
+    """What one language expects, in bits. ``grams[k]`` are its known sequences
+    of k+1 bytes in order, ``costs[k]`` the price of their last byte after the
+    others; ``contexts[k]`` are its known contexts of k bytes, and
     ``escapes[k]`` the price of leaving them for a shorter one."""
 
-    languages: list[str]
     grams: list[np.ndarray]
     costs: list[np.ndarray]
     contexts: list[np.ndarray]
     escapes: list[np.ndarray]
 
-    def code_lengths(self, text: str) -> np.ndarray:
-        """Bits that the whole text takes under each language."""
-        left = byte_grams(text)
-        total = np.zeros(len(self.languages))
+    def code_length(self, left: np.ndarray, times: np.ndarray) -> float:
+        """Bits of a text with these different sequences, each so many times."""
+        total = 0.0
         for k in reversed(range(LONGEST)):
-            at = np.minimum(np.searchsorted(self.grams[k], left), len(self.grams[k]) - 1)
-            known = self.grams[k][at] == left
-            total += self.costs[k][at[known]].sum(axis=0, dtype=np.float64)
-            left = left[~known]
+            at, known = _found(self.grams[k], left)
+            total += float(self.costs[k][at[known]] @ times[known])
+            left, times = left[~known], times[~known]
             if not len(left):
                 return total
-            # No language knows the sequence: each leaves its context.
-            contexts = left >> np.uint32(8)
-            at = np.minimum(np.searchsorted(self.contexts[k], contexts), len(self.contexts[k]) - 1)
-            seen = self.contexts[k][at] == contexts
-            total += self.escapes[k][at[seen]].sum(axis=0, dtype=np.float64)
-            left = left & np.uint32((1 << 8 * k) - 1) if k else left
-        return total + 8.0 * len(left)
+            at, seen = _found(self.contexts[k], left >> np.uint32(8))
+            total += float(self.escapes[k][at[seen]] @ times[seen])
+            left = left & np.uint32((1 << 8 * k) - 1)
+        return total + 8.0 * float(times.sum())  # a byte that was never seen at all
+
+
+@dataclass
+class ContextTrees:
+    """The tree of every language."""
+
+    trees: dict[str, ContextTree]
+
+    @property
+    def languages(self) -> list[str]:
+        return list(self.trees)
+
+    def code_lengths(self, text: str) -> np.ndarray:
+        """Bits that the whole text takes under each language."""
+        grams, times = np.unique(byte_grams(text), return_counts=True)
+        return np.array([tree.code_length(grams, times.astype(np.float64)) for tree in self.trees.values()])
 
     def predict(self, text: str) -> tuple[str, float]:
-        """The language and its probability, all being equally likely before."""
-        if not self.languages or not any(map(str.isalpha, text)):
+        """The language and its probability, all being equally likely before.
+        Of languages with equal codes, the first in the alphabet is taken."""
+        if not self.trees or not any(map(str.isalpha, text)):
             return UNKNOWN, 0.0
         bits = self.code_lengths(text)
         best = int(bits.argmin())
         return self.languages[best], float(1 / np.exp2(np.maximum(bits[best] - bits, -1000.0)).sum())
 
 
-def _lookup(known: np.ndarray, wanted: np.ndarray, values: np.ndarray, missing: float | np.ndarray) -> np.ndarray:
+def _found(known: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each wanted number stands among the known ones, and whether it does."""
     at = np.minimum(np.searchsorted(known, wanted), len(known) - 1)
-    return np.where(known[at] == wanted, values[at], missing)
+    return at, known[at] == wanted
+
+
+def _grow_tree(longest: np.ndarray, counts: np.ndarray) -> ContextTree:
+    tree = ContextTree([], [], [], [])
+    for k in range(LONGEST):
+        grams, place = np.unique(longest & np.uint32((1 << 8 * (k + 1)) - 1), return_inverse=True)
+        seen = np.bincount(place, weights=counts)
+        contexts, context = np.unique(grams >> np.uint32(8), return_inverse=True)
+        total, kinds = np.bincount(context, weights=seen), np.bincount(context)
+        tree.grams.append(grams)
+        tree.costs.append(np.log2((total + kinds)[context] / seen).astype(np.float32))
+        tree.contexts.append(contexts)
+        tree.escapes.append(np.log2((total + kinds) / kinds).astype(np.float32))
+    return tree
 
 
 def grow_trees(counts: dict[str, tuple[np.ndarray, np.ndarray]]) -> ContextTrees:
     """Freeze the trees from each language's longest sequences and counts."""
-    languages = sorted(counts)
-    if not languages:
-        return ContextTrees([], [], [], [], [])
-    per_length = []
-    for k in range(LONGEST):
-        keep = np.uint32((1 << 8 * (k + 1)) - 1) if k < LONGEST - 1 else np.uint32(0xFFFFFFFF)
-        rows = {}
-        for language in languages:
-            grams, place = np.unique(counts[language][0] & keep, return_inverse=True)
-            rows[language] = grams, np.bincount(place, weights=counts[language][1])
-        per_length.append(rows)
-    grams = [np.unique(np.concatenate([rows[x][0] for x in languages])) for rows in per_length]
-    costs = [np.empty((len(g), len(languages)), dtype=np.float32) for g in grams]
-    contexts = [np.unique(g >> np.uint32(8)) for g in grams]
-    escapes = [np.zeros((len(c), len(languages)), dtype=np.float32) for c in contexts]
-    for column, language in enumerate(languages):
-        shorter: np.ndarray | float = 8.0  # a byte that was never seen at all
-        for k in range(LONGEST):
-            own, seen = per_length[k][language]
-            left, place = np.unique(own >> np.uint32(8), return_inverse=True)
-            total, kinds = np.bincount(place, weights=seen), np.bincount(place)
-            escape = np.log2((total + kinds) / kinds)
-            found = _lookup(own, grams[k], np.log2((total + kinds)[place] / seen), np.nan)
-            if k:
-                suffix = grams[k] & np.uint32((1 << 8 * k) - 1)
-                shorter = costs[k - 1][np.searchsorted(grams[k - 1], suffix), column]
-            leave = _lookup(left, grams[k] >> np.uint32(8), escape, 0.0)
-            costs[k][:, column] = np.where(np.isnan(found), leave + shorter, found)
-            escapes[k][:, column] = _lookup(left, contexts[k], escape, 0.0)
-    return ContextTrees(languages, grams, costs, contexts, escapes)
-
-
-def learn_languages(labelled: DataFrame, text_col: str, lang_col: str, learn_bytes: int = LEARN_BYTES) -> ContextTrees:
-    """Learn from the texts with a language, about ``learn_bytes`` of each.
+    return ContextTrees({language: _grow_tree(*counts[language]) for language in sorted(counts)})
+
+
+def learn_languages(
+    labelled: DataFrame,
+    text_col: str,
+    lang_col: str,
+    learn_bytes: int = LEARN_BYTES,
+    learn_bytes_in_all: int = LEARN_BYTES_IN_ALL,
+) -> ContextTrees:
+    """Learn from the texts with a language, about ``learn_bytes`` of each, or
+    less where the languages are so many that they would pass
+    ``learn_bytes_in_all`` together. That bounds the trees, however many
+    languages there are.
 
     Sequences are counted on the executors; the driver gets the different
-    ones of the bounded sample. Null texts and languages are left out."""
+    ones of the bounded sample. Null texts and languages are left out, and
+    repeated rows are all learned from or all left out."""
     rows = labelled.select(F.col(f"`{text_col}`").alias("text"), F.col(f"`{lang_col}`").alias("lang")).dropna()
     sizes = saved(rows.groupBy("lang").agg(F.sum(F.octet_length("text")).alias("bytes")), "language-sizes")
+    learn_bytes = min(learn_bytes, learn_bytes_in_all / max(sizes.count(), 1))
     share = F.pmod(F.xxhash64("text"), F.lit(1 << 20)) / F.lit(float(1 << 20))
     sizes = sizes.withColumnRenamed("lang", "of_lang")
     sample = join_small(rows, sizes, F.col("lang") == F.col("of_lang")).where(share * F.col("bytes") < learn_bytes)
@@ -142,7 +151,8 @@ def identify_languages(docs: DataFrame, trees: ContextTrees, text_col: str = "te
     """``docs`` with lang_pred, the language of every whole text, and score,
     its probability. They replace columns of these names. A text that is null
     or has no letter is ``und`` with score 0, as are all if nothing was
-    learned. An empty table gives an empty result."""
+    learned. Repeated rows get equal results, texts of any length are read
+    whole, and an empty table gives an empty result."""
     model = docs.sparkSession.sparkContext.broadcast(trees)  # bounded by the learning sample
 
     @F.udf("struct<lang:string,score:double>")

@@ -255,6 +255,20 @@ def test_languages_of_held_out_documents(spark, tables_mid):
     assert all(0 <= row.score <= 1 for row in rows)
 
 
+def test_many_languages_share_the_text_to_learn_from(spark):
+    # Made up for the test: 40 languages of 5,000 words with letters of their own.
+    draw = random.Random(3)
+    letters = {f"l{i:02d}": [chr(0x4E00 + 50 * i + j) for j in range(50)] for i in range(40)}
+    rows = [(lang, " ".join("".join(draw.choices(own, k=3)) for _ in range(50))) for lang, own in letters.items() for _ in range(100)]
+    docs = spark.createDataFrame(rows, "lang string, text string")
+    whole = language_id.learn_languages(docs, "text", "lang")
+    trees = language_id.learn_languages(docs, "text", "lang", learn_bytes_in_all=200_000)
+    assert trees.languages == whole.languages == sorted(letters)
+    sizes = [sum(len(tree.grams[-1]) for tree in model.trees.values()) for model in (trees, whole)]
+    assert sizes[0] < 0.5 * sizes[1]
+    assert all(trees.predict("".join(own[:20]))[0] == lang for lang, own in letters.items())
+
+
 def test_languages_of_odd_rows(odd_docs, no_docs):
     trees = language_id.learn_languages(odd_docs, "text", "lang")
     assert trees.languages == ["en", "ja"]
