@@ -3,6 +3,8 @@ settings and its full result."""
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -67,9 +69,12 @@ def document_languages(spark: SparkSession, tables: str) -> DataFrame:
 
 def depersonalised_documents(spark: SparkSession, tables: str) -> DataFrame:
     """All documents with surrogates for personal data and secrets. The key
-    comes from the session's setting ``spark.personflow.surrogateKey``; whoever
-    has it can tell whether a known value stands behind a surrogate."""
-    key = spark.conf.get("spark.personflow.surrogateKey", "sample tables")
+    comes from the session's setting ``spark.personflow.surrogateKey`` or the
+    environment variable ``PERSONFLOW_SURROGATE_KEY``, and there is no other
+    one: whoever has it can tell whether a known value stands behind a surrogate."""
+    key = spark.conf.get("spark.personflow.surrogateKey", None) or os.environ.get("PERSONFLOW_SURROGATE_KEY")
+    if not key:
+        raise ValueError("no key for surrogates: set spark.personflow.surrogateKey or PERSONFLOW_SURROGATE_KEY")
     docs = read(spark, tables, "documents").select("doc_id", "text")
     return surrogates.replace_personal_data(docs, key.encode())
 

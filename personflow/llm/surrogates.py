@@ -68,6 +68,18 @@ _CAPITAL = r"[A-ZÀ-ÖØ-ÞА-ЯЁ](?:\w|['’-](?![sS]\b)(?=\w))+"
 NAME = re.compile(rf"({_CAPITAL})(?: ({_CAPITAL}))?")
 MENTION = re.compile(rf"(?<!\w){_CAPITAL}")
 BEFORE_CAPITAL = re.compile(r"([A-ZÀ-ÖØ-ÞА-ЯЁ][\w'’-]*)\.? (?=[A-ZÀ-ÖØ-ÞА-ЯЁ])")
+# People who are introduced, and whose birth or age is told, whatever their names are.
+INTRODUCED = re.compile(
+    r"\b(?:[Mm]y name(?: is|['’]s)|[Ii]ch heiße|[Mm]ein Name ist|[Jj]e m['’]appelle|[Mm]on nom est|[Mm]e llamo|[Mm]i nombre es) "
+    rf"({_CAPITAL})(?: ({_CAPITAL}))?"
+)
+DESCRIBED = re.compile(
+    rf"(?<!\w)({_CAPITAL}) ({_CAPITAL})"
+    r"(?= was born\b| wurde (?:[^!?\n]{1,60} )?geboren\b| est née?\b| nació\b"
+    r"|, aged \d|, \d{1,3} (?:years old|Jahre alt|ans|años)\b)"
+)
+# "Ich heiße Sie willkommen" names nobody.
+NOBODY = frozenset("Sie Euch Dich Ihnen Programm".split())
 # "Eine Frau" is any woman, and "Paul Street" a place.
 ANYONE = re.compile(r"\b[Kk]?[Ee]ine?[nrm]? $")
 PLACES = frozenset("Street Road Avenue Lane Square Park Bridge Church Station Airport University Straße Platz Allee Rue Calle Plaza".split())
@@ -85,8 +97,9 @@ ENDINGS = {
 
 
 def _people(text: str) -> dict[str, str]:
-    """The names after a form of address, and common given names with a
-    surname; each with its kind, which tells the gender of a given name."""
+    """The names after a form of address, common given names with a surname,
+    and the names of people who are introduced or described; each with its
+    kind, which tells the gender of a given name."""
     people: dict[str, str] = {}
     told: dict[int, str] = {}  # gender by an earlier title, as in "Frau Dr.", at the place of the next
     for match in BEFORE_CAPITAL.finditer(text):
@@ -109,6 +122,12 @@ def _people(text: str) -> dict[str, str]:
         for who, kind in named:
             if people.get(who, "given x") == "given x":
                 people[who] = kind
+    for match in (*INTRODUCED.finditer(text), *DESCRIBED.finditer(text)):
+        given, surname = match.groups()
+        if NOBODY.isdisjoint((given, surname)) and PLACES.isdisjoint((given, surname)) and given.title() not in TITLE_WORDS:
+            people.setdefault(given, f"given {GENDER.get(given.title(), 'x')}")
+            if surname:
+                people.setdefault(surname, "surname")
     return people
 
 

@@ -11,7 +11,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from personflow.llm import byte_bpe, html_text, language_id, surrogates
+from personflow.llm import byte_bpe, html_text, language_id, queries, surrogates
 from personflow.llm.support import read
 from tests.llm.conftest import odd_rows
 
@@ -117,6 +117,57 @@ def test_addresses_of_either_kind_and_common_nouns():
         assert surrogates.replace_entities(KEY, text, {}) == (text, 0)
 
 
+# Made up for the test: sentences with the names that stand in them, if any.
+SENTENCES = [
+    ("My name is Aisha Rahman and I moved here last year.", "Aisha Rahman"),
+    ("We spoke to Mr. Wei Zhang about the harvest.", "Wei Zhang"),
+    ("Priya Patel, aged 34, won the race.", "Priya Patel"),
+    ("Kwame Mensah was born in Accra.", "Kwame Mensah"),
+    ("The minister Tomasz Nowak said that taxes would fall.", "Tomasz Nowak"),
+    ("The United Nations said that Paul Street was closed.", ""),
+    ("The White House was built in Washington.", ""),
+    ("My name is on the list.", ""),
+    ("Guten Tag, ich heiße Emre Yılmaz.", "Emre Yılmaz"),
+    ("Frau Dr. Ngozi Okafor leitet die Klinik.", "Ngozi Okafor"),
+    ("Leyla Demir wurde am 3. Mai 1980 in Köln geboren.", "Leyla Demir"),
+    ("Jonas Weber, 41 Jahre alt, gewann das Rennen.", "Jonas Weber"),
+    ("Der Trainer Milan Horvat war zufrieden.", "Milan Horvat"),
+    ("Ich heiße Sie herzlich willkommen.", ""),
+    ("Eine Frau Anfang dreißig wartete am Anfang der Straße.", ""),
+    ("Die Deutsche Bahn fährt nach Frankfurt.", ""),
+    ("Bonjour, je m'appelle Inès Benali.", "Inès Benali"),
+    ("Madame Fatou Diallo habite à Lyon.", "Fatou Diallo"),
+    ("Hugo Lefèvre est né à Lille.", "Hugo Lefèvre"),
+    ("Chloé Garnier, 29 ans, est infirmière.", "Chloé Garnier"),
+    ("Le peintre Bastien Roux expose à Nantes.", "Bastien Roux"),
+    ("La Comédie Française est fermée.", ""),
+    ("Le Mont Blanc est haut.", ""),
+    ("Hola, me llamo Itziar Etxeberria.", "Itziar Etxeberria"),
+    ("El señor vive cerca. Doña Rocío Vidal también.", "Rocío Vidal"),
+    ("Nahuel Quispe nació en Cusco.", "Nahuel Quispe"),
+    ("Ximena Salas, 52 años, es maestra.", "Ximena Salas"),
+    ("La alcaldesa Noelia Prieto dimitió.", "Noelia Prieto"),
+    ("El Banco Central subió los tipos en Buenos Aires.", ""),
+    ("La Plaza Mayor está llena.", ""),
+]
+
+
+def test_most_people_are_found_and_little_else():
+    found, expected = (Counter() for _ in range(2))
+    for i, (text, name) in enumerate(SENTENCES):
+        found.update((i, text[start:end]) for start, end, _ in surrogates.find_entities(text))
+        expected.update((i, word) for word in name.split())
+    right = (found & expected).total()
+    assert right == found.total()
+    assert right >= 0.8 * expected.total()
+
+
+def test_surrogates_need_a_key(spark, tables_mid, monkeypatch):
+    monkeypatch.delenv("PERSONFLOW_SURROGATE_KEY", raising=False)
+    with pytest.raises(ValueError, match="no key"):
+        queries.depersonalised_documents(spark, tables_mid)
+
+
 def test_different_values_keep_different_surrogates(spark, either_join):
     # Two-letter mailboxes: far more of them than a first draw keeps apart.
     names = [f"{a}{b}@mail.example.com" for a in "abcdefghijklmnopqrst" for b in "abcdefghijklmnopqrst"]
