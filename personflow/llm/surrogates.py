@@ -78,6 +78,11 @@ DESCRIBED = re.compile(
     r"(?= was born\b| wurde (?:[^!?\n]{1,60} )?geboren\b| est née?\b| nació\b"
     r"|, aged \d|, \d{1,3} (?:years old|Jahre alt|ans|años)\b)"
 )
+# One of these is in every text that the pattern fits.
+PEOPLE_SIGNS = {
+    INTRODUCED: ("name is ", "name's ", "name’s ", "heiße ", "Name ist ", "appelle ", "nom est ", "e llamo ", "nombre es "),
+    DESCRIBED: (" was born", "geboren", " est né", " nació", ", aged ", " years old", " Jahre alt", " ans", " años"),
+}
 # "Ich heiße Sie willkommen" names nobody.
 NOBODY = frozenset("Sie Euch Dich Ihnen Programm".split())
 # "Eine Frau" is any woman, and "Paul Street" a place.
@@ -122,7 +127,8 @@ def _people(text: str) -> dict[str, str]:
         for who, kind in named:
             if people.get(who, "given x") == "given x":
                 people[who] = kind
-    for match in (*INTRODUCED.finditer(text), *DESCRIBED.finditer(text)):
+    likely = [pattern for pattern, signs in PEOPLE_SIGNS.items() if any(sign in text for sign in signs)]
+    for match in (match for pattern in likely for match in pattern.finditer(text)):
         given, surname = match.groups()
         if NOBODY.isdisjoint((given, surname)) and PLACES.isdisjoint((given, surname)) and given.title() not in TITLE_WORDS:
             people.setdefault(given, f"given {GENDER.get(given.title(), 'x')}")
