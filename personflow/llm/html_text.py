@@ -254,7 +254,8 @@ def main_text(page: str) -> str:
 def extract_text(pages: DataFrame, html_col: str = "html", text_col: str = "text") -> DataFrame:
     """``pages`` with the main text of every page in ``text_col``, which
     replaces a column of that name. A null or empty page, or one without an
-    article, has an empty text. An empty table gives an empty result."""
+    article, has an empty text. Repeated rows get equal texts, pages of any
+    length are read whole, and an empty table gives an empty result."""
 
     @F.udf("string")
     def of_page(page):
