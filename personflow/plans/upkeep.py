@@ -163,3 +163,17 @@ def latest_persons(
     sent = ("produced_at", "topic", "topic_partition", "topic_offset", "firstName", "lastName", "age")
     last = known.groupBy("id").agg(F.max(F.struct(*sent)).alias("last"))
     return last.select("id", "last.firstName", "last.lastName", "last.age")
+
+
+def shared_ids(cms: DataFrame) -> DataFrame:
+    """The different people whom CMS records describe under one and the same
+    id, with how many ``records`` each has.
+
+    People differ if their names or birthdays do; two nulls are the same. Whoever
+    keeps one person per id, as ``latest_persons`` does, loses the others.
+    Records without an id are left out. An id may have any number of people: only
+    its least and greatest one are compared, so none are gathered in one place."""
+    person = F.struct("firstName", "lastName", "birthDay")
+    people = cms.where("id IS NOT NULL").groupBy("id", "firstName", "lastName", "birthDay").agg(F.count("*").alias("records"))
+    shared = people.groupBy("id").agg(F.min(person).alias("least"), F.max(person).alias("greatest")).where("least <> greatest")
+    return people.join(shared, "id", "left_semi")

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from personflow.catalog import messages, streams, upkeep
-from personflow.plans.upkeep import drop_redelivered, late_messages
+from personflow.plans.upkeep import drop_redelivered, late_messages, shared_ids
 from tests.helpers import assert_same_rows, duckdb_rows, spark_rows
 
 
@@ -122,3 +122,22 @@ def test_strict_import_ends_with_an_error_on_invalid_records(spark, tables_mid):
     assert "fullName" in ends["invalid_minors"].error and ends["all"].persons is None
     assert Counter(row.error is None for row in ends.values()) == {True: 1, False: 2}
     assert ends["valid"].persons > 0
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_people_with_shared_ids_match_sql(spark, data_root, folder):
+    tables = f"{data_root}/{folder}"
+    found = spark_rows(upkeep.people_with_shared_ids(spark, tables))
+    assert found
+    assert_same_rows(found, duckdb_rows(tables, upkeep.PEOPLE_WITH_SHARED_IDS_SQL), folder)
+
+
+def test_repeated_and_missing_values_are_no_other_person(spark):
+    rows = [
+        ("a", "A", None, None), ("a", "A", None, None),
+        ("b", None, "B", None), ("b", "", "B", None), ("b", "", "B", None),
+        (None, "C", "C", None), (None, "D", "D", None),
+    ]
+    cms = spark.createDataFrame(rows, "id string, firstName string, lastName string, birthDay date")
+    assert spark_rows(shared_ids(cms)) == {("b", None, "B", None, 1): 1, ("b", "", "B", None, 2): 1}
+    assert shared_ids(cms.where("false")).count() == 0
