@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from personflow.functions import completed_years
@@ -34,13 +34,13 @@ def _allowed(length: Column) -> Column:
 
 
 def _piece(name: Column, length: Column, edits: int, which: int, shift: int = 0) -> Column:
-    """Piece number ``which`` of a name of this length, cut for ``edits``
-    errors, as found in ``name`` at a ``shift``."""
+    """Hash of piece number ``which`` of a name of this length, cut for
+    ``edits`` errors, as found in ``name`` at a ``shift``."""
     start = F.floor(length * which / (edits + 1)).cast("int")
     end = F.floor(length * (which + 1) / (edits + 1)).cast("int")
     key = F.substring(name, start + (shift + 1), end - start)
     fits = (start + shift >= 0) & (end + shift <= F.length(name))
-    return F.when(fits, F.struct(F.lit(edits).alias("edits"), F.lit(which).alias("which"), length.alias("length"), key.alias("piece")))
+    return F.when(fits, F.xxhash64(F.lit(edits), F.lit(which), length, key))
 
 
 def _pieces(name: Column, searched: bool) -> Column:
@@ -91,22 +91,30 @@ def match_people(
     cms_names = people["cms"].select("cms_name", "age").distinct()
     analytics_names = people["analytics"].select("analytics_name", "age").distinct()
     filed = cms_names.select("*", F.explode(F.array(F.col("age"), F.col("age") - 1)).alias("fitting_age"))
-    filed = filed.select("cms_name", "age", "fitting_age", F.inline(_pieces(F.col("cms_name"), searched=False)))
+    filed = filed.select("cms_name", "age", "fitting_age", F.explode(_pieces(F.col("cms_name"), searched=False)).alias("piece"))
     sought = analytics_names.select(
-        "analytics_name", F.col("age").alias("fitting_age"), F.inline(_pieces(F.col("analytics_name"), searched=True))
+        "analytics_name",
+        F.col("age").alias("fitting_age"),
+        F.explode(_pieces(F.col("analytics_name"), searched=True)).alias("piece"),
     )
     longer = F.greatest(F.length("cms_name"), F.length("analytics_name"))
     similar = (
-        filed.join(sought, ["fitting_age", "edits", "which", "length", "piece"])
-        .select("cms_name", "age", "analytics_name", "fitting_age", _allowed(longer).alias("allowed"))
-        .distinct()
+        filed.join(sought, ["fitting_age", "piece"])
         .withColumn("edits", F.levenshtein("cms_name", "analytics_name", MAX_EDITS))
-        .where("edits BETWEEN 0 AND allowed")
+        .where(F.col("edits").between(0, _allowed(longer)))
+        .select("cms_name", "age", "analytics_name", "fitting_age", "edits")
+        .distinct()
     )
-    return (
-        similar.join(people["cms"], ["cms_name", "age"])
-        .drop("age")
-        .join(people["analytics"].withColumnRenamed("age", "fitting_age"), ["analytics_name", "fitting_age"])
-        .groupBy("cms_id", "analytics_id")
+    # The names and ages that each analytics id matches, each once.
+    matched = (
+        similar.join(people["analytics"].withColumnRenamed("age", "fitting_age"), ["analytics_name", "fitting_age"])
+        .groupBy("analytics_id", "cms_name", "age")
         .agg(F.min("edits").alias("edits"))
     )
+    # Common names make far more pairs than people. Only a CMS id with several names or ages can
+    # form a pair twice, so all other pairs are left where the join makes them.
+    cms_people = people["cms"].withColumn("several", F.count("*").over(Window.partitionBy("cms_id")) > 1)
+    pair = ["cms_id", "analytics_id"]
+    once = matched.join(cms_people.where("NOT several"), ["cms_name", "age"]).select(*pair, "edits")
+    repeated = matched.join(cms_people.where("several"), ["cms_name", "age"])
+    return once.unionByName(repeated.groupBy(*pair).agg(F.min("edits").alias("edits")))
