@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from personflow.llm.support import saved
@@ -11,7 +11,13 @@ from personflow.llm.support import saved
 def _with_least(links: DataFrame) -> DataFrame:
     """Each link (u, v) with ``least``, the smallest node next to u or u itself."""
     least = links.groupBy("u").agg(F.min("v").alias("least")).select("u", F.least("u", "least").alias("least"))
-    return links.join(least, "u")
+    # Both sides grow with the graph; a broadcast would gather one on the driver in every round.
+    return links.join(least.hint("merge"), "u")
+
+
+def _both_ways(u: str, v: str) -> Column:
+    """A link as two rows, one from each of its ends."""
+    return F.inline(F.array(F.struct(F.col(u).alias("u"), F.col(v).alias("v")), F.struct(F.col(v).alias("u"), F.col(u).alias("v"))))
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -29,16 +35,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     )
     before = None
     while True:
-        both = links.unionByName(links.select(F.col("v").alias("u"), F.col("u").alias("v")))
-        large = _with_least(both).where("v > u").select(F.col("v").alias("u"), F.col("least").alias("v")).distinct()
-        small = _with_least(large)
-        links = saved(
-            small.select("u", F.col("least").alias("v"))
-            .unionByName(small.select(F.col("v").alias("u"), F.col("least").alias("v")))
-            .where(tidy)
-            .distinct(),
-            "links",
-        )
+        large = _with_least(links.select(_both_ways("u", "v"))).where("v > u").select(F.col("v").alias("u"), F.col("least").alias("v")).distinct()
+        small = F.inline(F.array(*[F.struct(F.col(end).alias("u"), F.col("least").alias("v")) for end in "uv"]))
+        links = saved(_with_least(large).select(small).where(tidy).distinct(), "links")
         now = links.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
         if now == before:
             return links.select(F.col("u").alias("node"), F.col("v").alias("component"))

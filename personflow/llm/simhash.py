@@ -91,7 +91,7 @@ def close_pairs(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
         (F.col("l.slot") >= 0) | (F.col("a") < F.col("b"))
     )
     same_key = (F.col("l.slot") == F.col("r.slot")) & (F.col("l.rest") == F.col("r.rest"))
-    return index(left, "a").alias("l").join(index(right, "b").alias("r"), same_key & near).select("a", "b")
+    return index(left, "a").alias("l").join(index(right, "b").alias("r").hint("merge"), same_key & near).select("a", "b")
 
 
 def near_duplicate_groups(
@@ -113,13 +113,14 @@ def near_duplicate_groups(
     )
     prints = rows.groupBy("fp").agg(F.min("id").alias("least_id"))
     components = connected_components(close_pairs(prints.select("fp"), max_bits).toDF("u", "v"))
-    grouped = prints.join(components, prints["fp"] == components["node"], "left").select(
+    # All these tables grow with the corpus, so none is gathered on the driver to be broadcast.
+    grouped = prints.join(components.hint("merge"), prints["fp"] == components["node"], "left").select(
         "fp", "least_id", F.coalesce("component", "fp").alias("component")
     )
     named = saved(grouped, "fingerprint-groups")
     names = named.groupBy("component").agg(F.min("least_id").alias("component_id"))
     return (
-        rows.join(named.select("fp", "component").join(names, "component"), "fp")
+        rows.join(named.select("fp", "component").join(names.hint("merge"), "component").hint("merge"), "fp")
         .select(F.col("id").alias(id_col), F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
     )
 

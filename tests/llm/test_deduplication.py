@@ -9,7 +9,7 @@ import duckdb
 import pytest
 import xxhash
 
-from personflow.llm import exact_dedup, line_dedup, simhash
+from personflow.llm import components, exact_dedup, line_dedup, simhash
 from personflow.llm.components import connected_components
 from personflow.llm.support import read
 from tests.llm.conftest import odd_rows
@@ -167,3 +167,17 @@ def test_repeated_lines_of_odd_rows(odd_docs, no_docs, either_join):
     assert result.columns == [*odd_docs.columns, "n_lines", "n_removed"]
     assert Counter(row.text for row in result.collect()) == Counter(row[1] for row in odd_rows())
     assert line_dedup.drop_repeated_lines(no_docs).count() == 0
+
+
+def test_linked_texts_are_never_gathered_on_the_driver(spark, data_root, monkeypatch):
+    plans = []
+
+    def noted(df, label, saved=components.saved):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return saved(df, label)
+
+    monkeypatch.setattr(components, "saved", noted)
+    monkeypatch.setattr(simhash, "saved", noted)
+    groups = simhash.near_duplicate_groups(read(spark, f"{data_root}/sf0.001", "documents"))
+    plans.append(groups._jdf.queryExecution().executedPlan().toString())
+    assert len(plans) > 4 and not any("Broadcast" in plan for plan in plans)
