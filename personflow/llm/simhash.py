@@ -133,5 +133,5 @@ def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     groups = near_duplicate_groups(docs.where(identified), id_col, text_col, **options)
     names = groups.select(F.col("component_id").alias("kept_id")).distinct()
     rows = docs.select(F.col(f"`{id_col}`").alias("id"), packed(docs).alias("doc"))
-    named = rows.join(names, F.col("id") == F.col("kept_id")).groupBy("id").agg(F.first("doc").alias("doc"))
+    named = rows.join(names.hint("merge"), F.col("id") == F.col("kept_id")).groupBy("id").agg(F.first("doc").alias("doc"))
     return named.select("doc.*").unionByName(docs.where(~identified))
