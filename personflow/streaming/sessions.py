@@ -12,6 +12,7 @@ near its own messages in time, and Parquet skips files that hold none.
 from __future__ import annotations
 
 import datetime as dt
+import time
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -39,6 +40,12 @@ def join_sessions(sessions: DataFrame, gap: int) -> DataFrame:
     return joined.select(*SESSION)
 
 
+def _changes(spark: SparkSession, out_folder: str) -> DataFrame:
+    """All changes; of a micro-batch that ran again after a stop, the last attempt's."""
+    changes = spark.read.schema(f"{CHANGE}, batch bigint, attempt bigint").parquet(out_folder)
+    return changes.join(changes.groupBy("batch").agg(F.max("attempt").alias("attempt")), ["batch", "attempt"])
+
+
 def _after_changes(changes: DataFrame) -> DataFrame:
     return changes.groupBy(*SESSION).agg(F.sum("change").alias("change")).where("change > 0").select(*SESSION)
 
@@ -61,8 +68,7 @@ def start_sessions(
     micros = int(gap / dt.timedelta(microseconds=1))
 
     def write(changes: DataFrame, batch: int) -> None:
-        # A micro-batch that is run again after a stop replaces what it wrote.
-        changes.write.mode("overwrite").parquet(f"{out_folder}/batch={batch}")
+        changes.write.parquet(f"{out_folder}/batch={batch}/attempt={time.time_ns()}")
 
     def update(arrived: DataFrame, batch: int) -> None:
         moments = arrived.select("id", F.col("at").alias("first"), F.col("at").alias("last"), F.lit(1).cast("bigint").alias("messages"))
@@ -75,7 +81,7 @@ def start_sessions(
             start, end = new.agg(F.min("first"), F.max("last")).first()
             if start is None:
                 return write(new.withColumn("change", F.lit(1)), batch)
-            stored = arrived.sparkSession.read.schema(f"{CHANGE}, batch bigint").parquet(out_folder)
+            stored = _changes(arrived.sparkSession, out_folder)
             near = stored.where((F.col("batch") < batch) & (F.col("last") > start - micros) & (F.col("first") < end + micros))
             touches = (
                 (F.col("old.id") == F.col("new.id"))
@@ -90,7 +96,7 @@ def start_sessions(
 
     # Lets the sessions be read before the first message has come.
     no_changes = messages.sparkSession.createDataFrame([], CHANGE)
-    no_changes.write.mode("ignore").parquet(f"{out_folder}/batch=-1")
+    no_changes.write.mode("ignore").parquet(f"{out_folder}/batch=-1/attempt=0")
     known = decode_messages(messages, ANALYTICS_CODEC, on_error="drop").where("id != 0")
     writer = known.select("id", F.unix_micros("produced_at").alias("at")).writeStream.foreachBatch(update)
     return writer.option("checkpointLocation", checkpoint).trigger(**(trigger or {"processingTime": "1 minute"})).start()
@@ -98,7 +104,7 @@ def start_sessions(
 
 def read_sessions(spark: SparkSession, out_folder: str) -> DataFrame:
     """The sessions as they are after all changes written so far."""
-    return _after_changes(spark.read.schema(CHANGE).parquet(out_folder)).select(
+    return _after_changes(_changes(spark, out_folder)).select(
         "id",
         F.timestamp_micros("first").alias("session_start"),
         F.timestamp_micros("last").alias("session_end"),
