@@ -2,8 +2,10 @@
 
 Names match with up to two typing errors. To find such names without comparing
 all, a name is cut into one piece more than the errors allowed: one piece is then
-whole in the other name, at most shifted by the errors before it. Only names
-that share such a piece and fit in age are compared letter by letter.
+whole in the other name, at most shifted by the errors before it. All pieces of a
+name have the same length, which names of nearly the same length share, so few
+places have to be searched. Only names that share such a piece and fit in age are
+compared letter by letter.
 """
 
 from __future__ import annotations
@@ -33,33 +35,35 @@ def _allowed(length: Column) -> Column:
     return F.least(F.floor(length / LETTERS_PER_EDIT), F.lit(MAX_EDITS)).cast("int")
 
 
-def _piece(name: Column, length: Column, edits: int, which: int, shift: int = 0) -> Column:
-    """Hash of piece number ``which`` of a name of this length, cut for
-    ``edits`` errors, as found in ``name`` at a ``shift``."""
-    start = F.floor(length * which / (edits + 1)).cast("int")
-    end = F.floor(length * (which + 1) / (edits + 1)).cast("int")
-    key = F.substring(name, start + (shift + 1), end - start)
-    fits = (start + shift >= 0) & (end + shift <= F.length(name))
-    return F.when(fits, F.xxhash64(F.lit(edits), F.lit(which), length, key))
+def _with_pieces(names: DataFrame, name: str, searched: bool) -> DataFrame:
+    """The ``names`` with the hash of each ``piece`` they are cut into; or, if
+    ``searched``, of each text inside them that may be a piece of a similar name.
 
-
-def _pieces(name: Column, searched: bool) -> Column:
-    """The pieces of a name; or, if ``searched``, all places where it may hold
-    a piece of a similar name."""
-    length, found = F.length(name), []
+    For some number of errors, the pieces are equally long: the first begins the
+    name, the last ends it, and the others follow the first."""
+    places = []
     for edits in range(MAX_EDITS + 1):
-        # The longer name decides, which may be the other one.
-        level = (_allowed(length) <= edits) & (_allowed(length + edits) >= edits)
         for which in range(edits + 1):
-            if not searched:
-                found.append(F.when(level, _piece(name, length, edits, which)))
-                continue
-            for longer in range(-edits, edits + 1):
-                # Errors before the piece shift it, those behind it make up the rest.
-                behind = edits - which
-                for shift in range(max(-which, longer - behind), min(which, longer + behind) + 1):
-                    found.append(F.when(level, _piece(name, length - longer, edits, which, shift)))
-    return F.array_compact(F.array(*found))
+            inner = 0 < which < edits
+            # At most so many errors as pieces lie before an inner piece and shift it, the others behind it.
+            room = edits - which if inner else edits
+            for shift in range(-which, which + 1) if inner and searched else [0]:
+                places.append(f"struct({edits} AS edits, {which} AS which, {shift} AS shift, {room} AS room)")
+    placed = names.selectExpr("*", f"length({name}) AS length", f"inline(array({', '.join(places)}))")
+    length, edits, which, shift, room = (F.col(column) for column in ("length", "edits", "which", "shift", "room"))
+    if searched:
+        # The lengths of names to be found here. The longer of both names decides how many errors are allowed.
+        shortest = F.greatest(length - shift - room, F.when(_allowed(length) < edits, edits * LETTERS_PER_EDIT))
+        longest = F.least(length - shift + room, F.when(edits < MAX_EDITS, (edits + 1) * LETTERS_PER_EDIT - 1))
+        placed = placed.where((_allowed(length) <= edits) & (shortest <= longest))
+    else:
+        shortest = longest = length
+        placed = placed.where((_allowed(length) <= edits) & (_allowed(length + edits) >= edits))
+    sizes = F.sequence(*(F.floor(end / (edits + 1)).cast("int") for end in (shortest, longest)))
+    size = F.col("size")
+    start = F.when(which == edits, length - size).otherwise(which * size + shift)
+    piece = F.xxhash64(edits, which, F.substring(name, start + 1, size))
+    return placed.select("*", F.explode(sizes).alias("size")).select(*names.columns, piece.alias("piece"))
 
 
 def match_people(
@@ -90,13 +94,9 @@ def match_people(
         people[feed] = rows.where((F.col(f"{feed}_id") != ANONYMOUS_ID) & (F.col(f"{feed}_name") != "")).distinct()
     cms_names = people["cms"].select("cms_name", "age").distinct()
     analytics_names = people["analytics"].select("analytics_name", "age").distinct()
-    filed = cms_names.select("*", F.explode(F.array(F.col("age"), F.col("age") - 1)).alias("fitting_age"))
-    filed = filed.select("cms_name", "age", "fitting_age", F.explode(_pieces(F.col("cms_name"), searched=False)).alias("piece"))
-    sought = analytics_names.select(
-        "analytics_name",
-        F.col("age").alias("fitting_age"),
-        F.explode(_pieces(F.col("analytics_name"), searched=True)).alias("piece"),
-    )
+    filed = _with_pieces(cms_names, "cms_name", searched=False)
+    filed = filed.select("*", F.explode(F.array(F.col("age"), F.col("age") - 1)).alias("fitting_age"))
+    sought = _with_pieces(analytics_names.withColumnRenamed("age", "fitting_age"), "analytics_name", searched=True)
     longer = F.greatest(F.length("cms_name"), F.length("analytics_name"))
     similar = (
         filed.join(sought, ["fitting_age", "piece"])
