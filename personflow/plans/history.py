person_history: find the states before and after with windows instead of joins

Symptom: The history of people's states shuffles almost ten times its input, and reads and decodes every message twice.
Evidence: Ten shuffles wrote 798 MB for 80 MB of messages. The last state of each day was computed apart from the rows of the day, from a second read of both topics, and joined back to them.
Fix: Messages are dealt by person and day once, where repeated states go first. Then only the first and last row of a day are compared with those of other days, in the same table, so no join is left. A person with very many messages is still spread over tasks by day.
Effect: at 1 GB of input CPU 1247 -> 727 s, shuffle 8.25 -> 4.52 GB, spill 0.00 -> 0.00 GB, read 1.58 -> 0.79 GB, longest task 21 -> 21 s, peak JVM execution memory of a task 302 -> 201 MB; at 6 GB of input CPU 5443 -> 2737 s, shuffle 50.18 -> 27.40 GB, spill 0.00 -> 0.00 GB, read 9.50 -> 4.75 GB, longest task 44 -> 31 s, peak JVM execution memory of a task 302 -> 168 MB; with hot keys, at 1 GB of input CPU 1201 -> 736 s, shuffle 8.25 -> 4.52 GB, spill 0.00 -> 0.00 GB, read 1.58 -> 0.79 GB, longest task 20 -> 20 s, peak JVM execution memory of a task 302 -> 201 MB.

@@ -12,22 +12,22 @@ from personflow.operators import ADULT_AGE
 from personflow.plans.upkeep import published_persons
 
 
-def with_neighbour(rows: DataFrame, key: str, time: str, value: Column, name: str, step: int) -> DataFrame:
+def with_neighbour(rows: DataFrame, key: str, day: str, time: str, value: Column, name: str, step: int) -> DataFrame:
     """Add ``value`` of the row before (``step`` -1) or after (1) each row of
     its ``key``, by ``time``, which tells the rows of a key apart; null for
-    the first or last one.
-
-    A key may have any number of rows, so they are ordered by day; only the
-    outermost row of each day is passed on to the next day that has any."""
-    near, outermost = (F.lag, F.max_by) if step < 0 else (F.lead, F.min_by)
-    rows = rows.withColumn("_day", F.floor(F.unix_seconds(time) / SECONDS_PER_DAY))
-    edges = rows.groupBy(key, "_day").agg(outermost(value, time).alias("edge"))
-    passed_on = edges.select(key, "_day", near("edge").over(Window.partitionBy(key).orderBy("_day")).alias("_passed_on"))
-    in_day = rows.withColumn(
-        "_near", near(F.struct(value.alias("value"))).over(Window.partitionBy(key, "_day").orderBy(time))
+    the first or last one. Rows without a key or time are left out.
+
+    A key may have any number of rows, so they are ordered by ``day``; only the
+    first and last row of each day are then compared with those of other days."""
+    near = F.lag if step < 0 else F.lead
+    in_day = Window.partitionBy(key, day).orderBy(time)
+    inner = F.lag(time).over(in_day).isNotNull() & F.lead(time).over(in_day).isNotNull()
+    placed = rows.dropna(subset=[key, time]).select(
+        "*", near(F.struct(value.alias("value"))).over(in_day).alias("_near"), F.when(inner, F.col(day)).alias("_inner_day")
     )
-    found = F.when(F.col("_near").isNotNull(), F.col("_near.value")).otherwise(F.col("_passed_on"))
-    return in_day.join(passed_on, [key, "_day"]).withColumn(name, found).drop("_day", "_near", "_passed_on")
+    passed_on = near(value).over(Window.partitionBy(key, "_inner_day").orderBy(time))
+    found = F.when(F.col("_near").isNotNull(), F.col("_near.value")).otherwise(passed_on)
+    return placed.withColumn(name, found).drop("_near", "_inner_day")
 
 
 def person_history(
@@ -43,11 +43,20 @@ def person_history(
     names and age; it ends when the next begins, and the last one is open. Late
     messages take their place by that time. Of several messages of an id
     at the same time, the last by topic, partition and offset counts."""
-    state = F.struct("firstName", "lastName", "age")
-    sent = published_persons(cms_messages, analytics_messages, as_of=as_of, min_age=min_age)
-    place = F.struct("topic", "topic_partition", "topic_offset")
-    moments = sent.groupBy("id", "produced_at").agg(F.max_by(state, place).alias("state"))
-    after = with_neighbour(moments, "id", "produced_at", F.col("state"), "before", -1)
-    changes = after.where(~F.col("state").eqNullSafe(F.col("before"))).select("id", "produced_at", "state")
-    spans = with_neighbour(changes, "id", "produced_at", F.col("produced_at"), "valid_to", 1)
+    sent = published_persons(cms_messages, analytics_messages, as_of=as_of, min_age=min_age).select(
+        "id",
+        "produced_at",
+        F.floor(F.unix_seconds("produced_at") / SECONDS_PER_DAY).alias("day"),
+        *("topic", "topic_partition", "topic_offset"),
+        F.struct("firstName", "lastName", "age").alias("state"),
+    )
+    in_day = Window.partitionBy("id", "day")
+    by_place = in_day.orderBy("produced_at", "topic", "topic_partition", "topic_offset")
+    moments = sent.withColumn("following", F.lead("produced_at").over(by_place)).where("NOT produced_at <=> following")
+    # Most messages repeat the state of the one before, so each day is first reduced to its own changes.
+    moments = moments.select("id", "day", "produced_at", "state", F.lag("state").over(in_day.orderBy("produced_at")).alias("before"))
+    moments = moments.where("NOT state <=> before").drop("before")
+    after = with_neighbour(moments, "id", "day", "produced_at", F.col("state"), "before", -1)
+    changes = after.where("NOT state <=> before").drop("before")
+    spans = with_neighbour(changes, "id", "day", "produced_at", F.col("produced_at"), "valid_to", 1)
     return spans.select("id", "state.*", F.col("produced_at").alias("valid_from"), "valid_to")
